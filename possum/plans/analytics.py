@@ -8,21 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from possum.functions.segments import FlavorRules, SegmentRules
 from possum.operators import approx, baskets, daily, products, quality, receipts
-from possum.sources.tables import read_flavor_rules, read_receipt_lines, read_segment_rules
-
-
-def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_receipt_lines(spark, tables_dir)
-
-
-def _rules(spark: SparkSession, tables_dir: str) -> SegmentRules:
-    return SegmentRules.from_frame(read_segment_rules(spark, tables_dir))
-
-
-def _flavors(spark: SparkSession, tables_dir: str) -> FlavorRules:
-    return FlavorRules.from_frame(read_flavor_rules(spark, tables_dir))
+from possum.plans.inputs import flavor_rules as _flavors
+from possum.plans.inputs import lines as _lines
+from possum.plans.inputs import segment_rules as _rules
 
 
 # ------------------------------------------------------------ time and place
