@@ -19,8 +19,8 @@ from possum.operators.timing import DRINK_LINE_SQL, SWEETS_LINE_SQL
 
 def lines_on_receipts(lines: DataFrame, ids: DataFrame, key: str | list[str] = "receipt_id") -> DataFrame:
     """Lines whose receipt key appears in ``ids``; each line kept once however
-    many matches it has (left semi-join)."""
-    return lines.join(ids, key, "left_semi")
+    many matches it has (left semi-join), with its columns in their order."""
+    return lines.join(ids, key, "left_semi").select(*lines.columns)
 
 
 def sweets_receipt_ids(lines: DataFrame, rules: SegmentRules) -> DataFrame:

@@ -47,14 +47,15 @@ def _categorical(columns: list[str], prefix: str) -> list:
 
 
 def receipt_basket_features(lines: DataFrame) -> DataFrame:
-    """Per receipt: its category groups (with repeats), size, units, log
-    amount, hour, day of week and location, plus the buyer-sex label ('1' or
-    '2' when every line agrees, else null)."""
+    """Per receipt: the set of its category groups (bounded by the catalogue,
+    however many lines the receipt has), size, units, log amount, hour, day
+    of week and location, plus the buyer-sex label ('1' or '2' when every
+    line agrees, else null)."""
     unique = first_arrivals(
         lines, *RECEIPT, "category_code", "quantity", "unit_price", "hour", "day_of_week", "buyer_sex"
     )
     return unique.groupBy(*RECEIPT).agg(
-        F.collect_list(category_group()).alias("groups"),
+        F.collect_set(category_group()).alias("groups"),
         F.count(F.lit(1)).alias("lines"),
         F.coalesce(F.sum("quantity"), F.lit(0)).cast("double").alias("units"),
         F.log1p(F.greatest(F.coalesce(F.sum(amount()), F.lit(0)), F.lit(0)).cast("double")).alias("log_amount"),
@@ -69,21 +70,21 @@ def receipt_basket_features(lines: DataFrame) -> DataFrame:
 def buyer_sex_pipeline(seed: int = 42) -> Pipeline:
     return Pipeline(
         stages=[
-            CountVectorizer(inputCol="groups", outputCol="group_counts", minDF=1.0),
+            CountVectorizer(inputCol="groups", outputCol="group_counts", minDF=1.0, binary=True),
             *_categorical(["hour", "dow", "location"], "f_"),
             StringIndexer(inputCol="label_sex", outputCol="label", stringOrderType="alphabetAsc"),
             VectorAssembler(
                 inputCols=["group_counts", "f_hour_vec", "f_dow_vec", "f_location_vec", "lines", "units", "log_amount"],
                 outputCol="features",
             ),
-            LogisticRegression(maxIter=100, regParam=0.01, elasticNetParam=0.0, standardization=True),
+            LogisticRegression(maxIter=50, regParam=0.01, elasticNetParam=0.0, standardization=True),
         ]
     )
 
 
 def train_buyer_sex_classifier(lines: DataFrame, seed: int = 42):
     """Fit the classifier on training receipts; returns (model, features)."""
-    features = receipt_basket_features(lines).where(F.col("label_sex").isNotNull())
+    features = receipt_basket_features(lines).where(F.col("label_sex").isNotNull()).cache()
     model = buyer_sex_pipeline(seed).fit(features.where(is_train_receipt()))
     return model, features
 
@@ -131,13 +132,13 @@ def propensity_pipeline() -> Pipeline:
         stages=[
             *_categorical(cats, "p_"),
             VectorAssembler(inputCols=[f"p_{c}_vec" for c in cats], outputCol="features"),
-            LogisticRegression(maxIter=100, regParam=0.01),
+            LogisticRegression(maxIter=50, regParam=0.01),
         ]
     )
 
 
 def train_sweets_propensity(lines: DataFrame, rules: SegmentRules):
-    features = receipt_profile_features(lines, rules)
+    features = receipt_profile_features(lines, rules).cache()
     model = propensity_pipeline().fit(features.where(is_train_receipt()))
     return model, features
 
@@ -157,11 +158,11 @@ def area_under_roc(scored: DataFrame) -> float:
 
 
 def basket_mix_features(lines: DataFrame) -> DataFrame:
-    """Per receipt: the share of its lines in each category group and the
-    hour of day on a circle, so breakfast, lunch and snack runs separate."""
+    """Per receipt: which category groups it holds, its size and the hour of
+    day on a circle, so breakfast, lunch and snack runs separate."""
     unique = first_arrivals(lines, *RECEIPT, "category_code", "hour")
     per_receipt = unique.groupBy(*RECEIPT).agg(
-        F.collect_list(category_group()).alias("groups"),
+        F.collect_set(category_group()).alias("groups"),
         F.count(F.lit(1)).alias("lines"),
         F.min("hour").alias("hour"),
     )
@@ -172,10 +173,10 @@ def basket_mix_features(lines: DataFrame) -> DataFrame:
 def basket_clusters(lines: DataFrame, k: int = 6, seed: int = 42) -> tuple:
     """K-means basket types over category mix and time of day; returns
     (model, assignments, profiles)."""
-    features = basket_mix_features(lines)
+    features = basket_mix_features(lines).cache()
     pipeline = Pipeline(
         stages=[
-            CountVectorizer(inputCol="groups", outputCol="group_counts"),
+            CountVectorizer(inputCol="groups", outputCol="group_counts", binary=True),
             VectorAssembler(inputCols=["group_counts", "hour_sin", "hour_cos"], outputCol="features"),
             KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster"),
         ]

@@ -16,19 +16,20 @@ from possum.functions.columns import first_arrivals
 from possum.operators.baskets import basket_groups
 
 
-def _min_support(baskets: int, share: float) -> float:
+def _min_support(baskets: int, share: float, min_count: int = 1) -> float:
     """FP-growth support giving exactly the integer threshold
-    ceil(share * baskets), free of floating-point rounding at the boundary."""
-    needed = max(1, -(-round(share * 1_000_000) * baskets // 1_000_000))
+    max(ceil(share * baskets), min_count), free of floating-point rounding at
+    the boundary."""
+    needed = max(min_count, 1, -(-round(share * 1_000_000) * baskets // 1_000_000))
     return (needed - 0.5) / baskets
 
 
-def _fit(baskets: DataFrame, share: float, confidence: float):
+def _fit(baskets: DataFrame, share: float, confidence: float, min_count: int = 1):
     n = baskets.count()
     if n == 0:
         return None, 0
     model = FPGrowth(
-        itemsCol="items", minSupport=_min_support(n, share), minConfidence=confidence
+        itemsCol="items", minSupport=_min_support(n, share, min_count), minConfidence=confidence
     ).fit(baskets)
     return model, n
 
@@ -81,13 +82,19 @@ def product_baskets(lines: DataFrame) -> DataFrame:
 
 
 def product_recommendations(
-    lines: DataFrame, min_share: float = 0.001, min_confidence: float = 0.05, per_product: int = 5
+    lines: DataFrame,
+    min_share: float = 0.001,
+    min_confidence: float = 0.05,
+    per_product: int = 5,
+    min_receipts: int = 10,
 ) -> DataFrame:
-    """Products to suggest for a basket: for each product set bought on at
-    least ``min_share`` of receipts, the products most often bought with it
-    (confidence, then lift), up to ``per_product`` suggestions each."""
+    """Products to suggest for a basket: for each product set bought together
+    on at least ``min_share`` of receipts (and at least ``min_receipts``
+    receipts, so a small input does not turn every combination seen once into
+    a pattern), the products most often bought with it (confidence, then
+    lift), up to ``per_product`` suggestions each."""
     baskets = product_baskets(lines).select("items").cache()
-    model, _ = _fit(baskets, min_share, min_confidence)
+    model, _ = _fit(baskets, min_share, min_confidence, min_receipts)
     if model is None:
         return baskets.sparkSession.createDataFrame(
             [], "antecedent ARRAY<STRING>, consequent STRING, support DOUBLE, confidence DOUBLE, "

@@ -48,6 +48,7 @@ def buyer_sex_classifier(spark: SparkSession, tables_dir: str, out_dir: str | No
     model, features = learning.train_buyer_sex_classifier(_lines(spark, tables_dir))
     scored = learning.score_buyer_sex(model, features).cache()
     _save(spark, model, out_dir, "test_accuracy", learning.accuracy(scored))
+    features.unpersist()
     return scored.drop("label_sex")
 
 
@@ -59,6 +60,7 @@ def sweets_purchase_propensity(spark: SparkSession, tables_dir: str, out_dir: st
     model, features = learning.train_sweets_propensity(lines, _rules(spark, tables_dir))
     scored = learning.score_sweets_propensity(model, features).cache()
     _save(spark, model, out_dir, "test_area_under_roc", learning.area_under_roc(scored))
+    features.unpersist()
     return scored.drop("label")
 
 

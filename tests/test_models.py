@@ -96,7 +96,7 @@ def test_product_recommendations_match_pair_counts(spark, sf001):
         assert 1 <= rank <= 5 and consequent not in antecedent
         both = sum(1 for b in baskets if set(antecedent) | {consequent} <= b)
         alone = sum(1 for b in baskets if set(antecedent) <= b)
-        assert both >= math.ceil(0.001 * n)
+        assert both >= max(math.ceil(0.001 * n), 10)
         assert support == pytest.approx(both / n, abs=1e-6)
         assert confidence == pytest.approx(both / alone, abs=1e-6)
         assert lift == pytest.approx((both / alone) / (single[consequent] / n), abs=1e-5)
