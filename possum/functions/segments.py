@@ -51,9 +51,7 @@ class SegmentRules:
 
     @classmethod
     def from_frame(cls, rules: DataFrame) -> "SegmentRules":
-        rows = _collect_bounded(
-            rules.select("segment", "match_kind", "pattern").distinct(), "segment_rules"
-        )
+        rows = _collect_bounded(rules.select("segment", "match_kind", "pattern"), "segment_rules")
         found = sorted({(r.segment, r.match_kind, r.pattern) for r in rows})
         for segment, kind, _ in found:
             if kind not in MATCH_KINDS:
@@ -66,6 +64,12 @@ class SegmentRules:
 
     def predicate(self, segment: str) -> Column:
         """True when a line belongs to ``segment``; false (never null) otherwise."""
+        return F.coalesce(self.condition(segment), F.lit(False))
+
+    def condition(self, segment: str) -> Column:
+        """The ORed rule matches of ``segment`` as a filter condition (null
+        where a compared column is null, which a filter drops). Left bare so
+        the Parquet reader receives it as pushed string filters."""
         conditions = []
         for rule_segment, kind, pattern in self.rules:
             if rule_segment != segment:
@@ -78,11 +82,11 @@ class SegmentRules:
                 conditions.append(F.col("category_name") == F.lit(pattern))
         if not conditions:
             return F.lit(False)
-        return F.coalesce(reduce(or_, conditions), F.lit(False))
+        return reduce(or_, conditions)
 
     def filter(self, lines: DataFrame, segment: str) -> DataFrame:
         """Keep the lines of ``segment`` with all their columns."""
-        return lines.where(self.predicate(segment))
+        return lines.where(self.condition(segment))
 
 
 def filter_sweets(lines: DataFrame, rules: SegmentRules) -> DataFrame:
@@ -126,15 +130,21 @@ def day_type() -> Column:
 
 
 def filter_holidays(lines: DataFrame) -> DataFrame:
-    """Lines sold on a weekend day or a flagged holiday."""
-    return lines.where(is_holiday())
+    """Lines sold on a weekend day or a flagged holiday.
+
+    Written as plain comparisons (not ``is_holiday``'s CASE) so the Parquet
+    reader receives them as pushed filters; a null day of week without the
+    flag makes the condition null, which drops the line."""
+    dow, flag = F.col("day_of_week"), F.col("holiday_flag")
+    return lines.where(dow.isin(6, 7) | (flag == "1"))
 
 
 def filter_weekdays(lines: DataFrame) -> DataFrame:
     """Lines sold on a known working day that is not flagged as a holiday.
 
     A line without a day of week and without the flag is in neither set."""
-    return lines.where(~is_holiday())
+    dow, flag = F.col("day_of_week"), F.col("holiday_flag")
+    return lines.where(dow.isNotNull() & ~dow.isin(6, 7) & (flag.isNull() | (flag != "1")))
 
 
 # ---------------------------------------------------------------- flavors

@@ -22,14 +22,25 @@ from possum.schema import NUMBER_COLUMNS, SALE_COLUMNS, SALE_FIELDS
 
 HEADER_PREFIX = "location,receipt_id,"
 FIELD_COUNT = len(SALE_FIELDS)
-NUMBER_PATTERN = r"^(-?[0-9]+)?\z"
 FEED_KEY = ["file_name", "line_no"]
 
+# One pattern for a whole 20-field line: number fields are empty or ASCII
+# digits with an optional leading minus, text fields anything but a comma.
+GOOD_LINE_PATTERN = (
+    "^"
+    + ",".join("(-?[0-9]+)?" if f.name in NUMBER_COLUMNS else "[^,]*" for f in SALE_FIELDS)
+    + r"\z"
+)
+
 
 def cleaned_line() -> Column:
-    """The raw line without one leading U+FEFF and one trailing CR."""
-    without_mark = F.regexp_replace(F.col("line"), "^\ufeff", "")
-    return F.regexp_replace(without_mark, "\r\\z", "")
+    """The raw line without one leading U+FEFF and one trailing CR (plain
+    string functions, cheap enough to be repeated where Spark inlines it)."""
+    line = F.col("line")
+    unmarked = F.when(line.startswith("\ufeff"), line.substr(F.lit(2), F.length(line))).otherwise(line)
+    return F.when(
+        unmarked.endswith("\r"), unmarked.substr(F.lit(1), F.length(unmarked) - 1)
+    ).otherwise(unmarked)
 
 
 def latest_deliveries(feed: DataFrame) -> DataFrame:
@@ -50,28 +61,29 @@ def classify_lines(feed: DataFrame) -> DataFrame:
     lines = latest_deliveries(feed).select(
         *FEED_KEY, "received_at", cleaned_line().alias("line")
     )
-    fields = F.split(F.col("line"), ",", -1)
-    bad_number = F.lit(False)
-    for name in NUMBER_COLUMNS:
-        field = F.element_at(F.col("fields"), SALE_COLUMNS.index(name) + 1)
-        bad_number = bad_number | ~field.rlike(NUMBER_PATTERN)
-    field_count_ok = F.size("fields") == FIELD_COUNT
+    # Spark pushes a later filter on ``status`` below this projection and
+    # repeats these expressions there, so each is a plain string function:
+    # the comma count (a translate), then one whole-line pattern.
+    line = F.col("line")
+    commas = F.length(line) - F.length(F.translate(line, ",", ""))
+    field_count_ok = commas == FIELD_COUNT - 1
     status = (
-        F.when(F.col("line") == "", F.lit("blank"))
-        .when(F.col("line").startswith(HEADER_PREFIX), F.lit("header"))
+        F.when(line == "", F.lit("blank"))
+        .when(line.startswith(HEADER_PREFIX), F.lit("header"))
         .when(~field_count_ok, F.lit("quarantined"))
-        .when(bad_number, F.lit("quarantined"))
+        .when(~line.rlike(GOOD_LINE_PATTERN), F.lit("quarantined"))
         .otherwise(F.lit("loaded"))
     )
     reason = (
-        F.when(F.col("status") != "quarantined", F.lit(None).cast("string"))
+        F.when(status != "quarantined", F.lit(None).cast("string"))
         .when(~field_count_ok, F.lit("field_count"))
         .otherwise(F.lit("bad_number"))
     )
-    return (
-        lines.withColumn("fields", fields)
-        .withColumn("status", status)
-        .withColumn("reason", reason)
+    return lines.select(
+        "*",
+        F.split(line, ",", -1).alias("fields"),
+        status.alias("status"),
+        reason.alias("reason"),
     )
 
 

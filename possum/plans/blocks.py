@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from possum.functions import columns, segments
-from possum.operators import baskets, feed, reshape, spend, timing
+from possum.operators import baskets, feed, reshape, sales, spend, timing
 from possum.plans.inputs import flavor_rules, lines, segment_rules
-from possum.schema import SALE_COLUMNS, SALE_SCHEMA
+from possum.schema import SALE_COLUMNS
 from possum.session import run_dir
 from possum.sources import text
 from possum.sources.tables import read_pos_feed
@@ -49,8 +49,6 @@ def write_result_tsv(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_result_tsv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The payments hand-over folder read back by the average payment report's
     reader."""
-    from possum.operators import sales
-
     payments = sales.receipt_payments(lines(spark, tables_dir))
     path = run_dir(spark, "results")
     text.write_result_tsv(payments, path)

@@ -13,9 +13,9 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from possum.functions.segments import FlavorRules, SegmentRules
 from possum.operators import baskets, reshape, sales, spend, timing
@@ -38,18 +38,27 @@ from possum.sources.text import (
 
 @dataclass
 class ReportInputs:
+    """The receipt lines and rules of a folder of tables; the flavor rules are
+    read only by the reports that fold flavors."""
+
+    spark: SparkSession
+    tables_dir: str
     lines: DataFrame
     rules: SegmentRules
-    flavors: FlavorRules
 
     @classmethod
     def load(cls, spark: SparkSession, tables_dir: str) -> "ReportInputs":
         return cls(
+            spark,
+            tables_dir,
             read_receipt_lines(spark, tables_dir),
             SegmentRules.from_frame(read_segment_rules(spark, tables_dir)),
-            FlavorRules.from_frame(read_flavor_rules(spark, tables_dir)),
         )
 
+    @cached_property
+    def flavors(self) -> FlavorRules:
+        return FlavorRules.from_frame(read_flavor_rules(self.spark, self.tables_dir))
+
 
 # Report name -> computation from the loaded inputs, in the order they run.
 REPORTS: dict[str, Callable[[ReportInputs], DataFrame]] = {

@@ -11,7 +11,7 @@ from itertools import combinations
 import pandas as pd
 import pytest
 
-from possum.operators import learning, mining
+from possum.operators import learning
 from possum.plans import models
 from possum.sources.tables import read_receipt_lines
 from tests.conftest import data_root, duck, rows_of
