@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from possum.operators import feed
 from possum.schema import LOADED_FEED_SCHEMA, POS_FEED_SCHEMA
+from possum.session import shared_dir
 from possum.streaming.batches import BatchLog, run_available, stream_files
 
 
@@ -44,6 +45,7 @@ def stream_load_feed(
     quarantined = BatchLog(os.path.join(out_dir, "quarantine"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        shared_dir(batch.sparkSession)  # checkpoint() below writes to the shared folder
         classified = feed.classify_lines(batch).checkpoint(eager=True)
         deliveries.write(batch.select("file_name", "received_at").distinct(), batch_id)
         loaded.write(

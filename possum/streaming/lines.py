@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from possum.functions.columns import amount, first_arrivals, hours_between, sale_time
 from possum.functions.segments import SWEETS, SegmentRules
 from possum.schema import RECEIPT_LINES_COLUMNS, RECEIPT_LINES_SCHEMA
+from possum.session import shared_dir
 from possum.streaming.batches import BATCH_ID, BatchLog, run_available, stream_files
 
 
@@ -49,6 +50,7 @@ class FirstArrivals:
         """First arrivals in ``batch`` of line ids never seen before, all 24
         columns, checkpointed."""
         spark = batch.sparkSession
+        shared_dir(spark)  # checkpoint() below writes to the shared folder
         firsts = first_arrivals(batch, *RECEIPT_LINES_COLUMNS).select(*RECEIPT_LINES_COLUMNS)
         prior = self.seen.read_before(spark, batch_id)
         if prior is not None:
@@ -250,6 +252,7 @@ def stream_sweets_by_day_hour(
     counts = BatchLog(os.path.join(out_dir, "count_partials"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        shared_dir(batch.sparkSession)  # checkpoint() below writes to the shared folder
         triples = rules.filter(batch, SWEETS).select("day", "hour", "receipt_id").distinct()
         prior = seen.read_before(batch.sparkSession, batch_id)
         if prior is not None:
