@@ -81,7 +81,8 @@ def drink_sweets_lift(lines: DataFrame, rules: SegmentRules) -> DataFrame:
     totals = per_receipt.agg(
         F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("has_sweets"), F.lit(0)).alias("s")
     ).first()
-    sweets_share = F.lit(totals.s / totals.n if totals.n else None).cast("double")
+    # No sweets at all leaves lift undefined (null) rather than dividing by 0.
+    sweets_share = F.lit(totals.s / totals.n if totals.n and totals.s else None).cast("double")
     drink_receipts = (
         tagged.where(F.col("drink_group").isNotNull())
         .select("receipt_id", "drink_group")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from possum.functions.columns import int_mean
+from possum.functions.columns import int_div, int_mean
 from possum.functions.segments import SegmentRules, filter_sweets
 from possum.operators.timing import SWEETS_LINE_SQL
 
@@ -53,6 +53,32 @@ def sweets_avg_price_by_category(lines: DataFrame, rules: SegmentRules) -> DataF
     )
 
 
+def sweets_receipt_measures(lines: DataFrame, rules: SegmentRules) -> DataFrame:
+    """The three per-receipt sweets measures in one aggregation, for running
+    the receipt reports together: line total sum, unit price sum and count."""
+    return (
+        filter_sweets(lines, rules)
+        .groupBy("receipt_id", "location")
+        .agg(
+            F.sum("line_total").alias("spend"),
+            F.sum("unit_price").alias("price_sum"),
+            F.count("unit_price").alias("priced_lines"),
+        )
+    )
+
+
+def receipt_reports_from_measures(measures: DataFrame) -> dict[str, DataFrame]:
+    """The three per-receipt sweets reports from ``sweets_receipt_measures``."""
+    keys = ["receipt_id", "location"]
+    return {
+        "sweets_spend_by_receipt": measures.select(*keys, "spend"),
+        "sweets_avg_price_by_receipt": measures.select(
+            *keys, int_div(F.col("price_sum"), F.col("priced_lines")).alias("avg_price")
+        ),
+        "sweets_price_sum_by_receipt": measures.select(*keys, "price_sum"),
+    }
+
+
 # Reference SQL (DuckDB). DuckDB sums BIGINT into HUGEINT, hence the casts;
 # trunc() of the quotient truncates toward zero like Spark's div.
 

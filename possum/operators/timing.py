@@ -86,6 +86,57 @@ def child_goods_by_day_hour(lines: DataFrame, rules: SegmentRules) -> DataFrame:
     return receipt_counts(_segment(lines, rules, CHILD_GOODS, None), "day", "hour")
 
 
+# ------------------------------------------------------------ shared base
+#
+# When all timing reports run together, the lines are first reduced to one
+# row per (day, hour, day_of_week, holiday_flag, receipt_id) with a flag per
+# segment. Every filter and key of the reports depends only on those columns,
+# so each report's distinct count over this table equals its count over the
+# lines, while the line table is scanned once instead of eleven times.
+
+SLOT_COLUMNS = ["day", "hour", "day_of_week", "holiday_flag", "receipt_id"]
+TIMED_SEGMENTS = (SWEETS, NEW_GOODS, CHILD_GOODS)
+
+
+def timing_base(lines: DataFrame, rules: SegmentRules) -> DataFrame:
+    """Receipt slots holding any timed segment, with a flag column named after
+    each segment."""
+    any_segment = rules.condition(SWEETS) | rules.condition(NEW_GOODS) | rules.condition(CHILD_GOODS)
+    return (
+        lines.where(any_segment)
+        .groupBy(*SLOT_COLUMNS)
+        .agg(*[F.max(rules.predicate(s)).alias(s) for s in TIMED_SEGMENTS])
+    )
+
+
+# Report name -> (segment, day set, keys): the eleven timing reports in terms
+# of the shared base.
+TIMING_REPORTS = {
+    "sweets_by_day_hour": (SWEETS, None, ("day", "hour")),
+    "sweets_by_weekday": (SWEETS, "weekday", ("day_of_week",)),
+    "sweets_by_weekday_hour": (SWEETS, "weekday", ("day_of_week", "hour")),
+    "sweets_by_holiday": (SWEETS, "holiday", ("day_of_week",)),
+    "sweets_by_holiday_hour": (SWEETS, "holiday", ("day_of_week", "hour")),
+    "new_goods_by_day_hour": (NEW_GOODS, None, ("day", "hour")),
+    "new_goods_by_weekday": (NEW_GOODS, "weekday", ("day_of_week",)),
+    "new_goods_by_weekday_hour": (NEW_GOODS, "weekday", ("day_of_week", "hour")),
+    "new_goods_by_holiday": (NEW_GOODS, "holiday", ("day_of_week",)),
+    "new_goods_by_holiday_hour": (NEW_GOODS, "holiday", ("day_of_week", "hour")),
+    "child_goods_by_day_hour": (CHILD_GOODS, None, ("day", "hour")),
+}
+
+
+def timing_report_from_base(base: DataFrame, name: str) -> DataFrame:
+    """One of the eleven timing reports computed from ``timing_base``."""
+    segment, days, keys = TIMING_REPORTS[name]
+    picked = base.where(F.col(segment))
+    if days == "weekday":
+        picked = filter_weekdays(picked)
+    elif days == "holiday":
+        picked = filter_holidays(picked)
+    return receipt_counts(picked, *keys)
+
+
 # Reference SQL (DuckDB) for the timing reports, over tables registered as
 # views under their own names. Segment membership is looked up in
 # segment_rules with EXISTS, independently of the Spark expressions above.

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from possum.functions.segments import FlavorRules, SegmentRules
 from possum.operators import baskets, reshape, sales, spend, timing
-from possum.session import run_dir
+from possum.session import run_dir, shared_dir
 from possum.sources.tables import (
     read_flavor_rules,
     read_receipt_lines,
@@ -150,12 +150,25 @@ def all_reports_batch(
         if os.path.abspath(table_path(tables_dir, name)).startswith(os.path.abspath(out_dir) + os.sep):
             raise ValueError(f"refusing to write {out_dir}: it holds input {name}")
 
+    # Scan sharing: the eleven timing reports and the three per-receipt sweets
+    # reports each come from one narrow table, checkpointed to the shared
+    # folder (which also cuts the lineage back to the line table).
+    shared_dir(spark)
+    base = timing.timing_base(inputs.lines, inputs.rules).checkpoint(eager=True)
+    per_receipt = spend.receipt_reports_from_measures(
+        spend.sweets_receipt_measures(inputs.lines, inputs.rules).checkpoint(eager=True)
+    )
+
     counts: list[tuple[str, int]] = []
     failures: dict[str, Exception] = {}
     for name, compute in REPORTS.items():
         path = os.path.join(out_dir, name)
         try:
-            if name == "avg_payment_by_sex":
+            if name in timing.TIMING_REPORTS:
+                df = timing.timing_report_from_base(base, name)
+            elif name in per_receipt:
+                df = per_receipt[name]
+            elif name == "avg_payment_by_sex":
                 payments = read_result_tsv(
                     spark, os.path.join(out_dir, "receipt_payments"), PAYMENTS_SCHEMA
                 )
