@@ -15,8 +15,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from possum.functions.segments import FlavorRules, SegmentRules
 from possum.operators import baskets, reshape, sales, spend, timing
@@ -181,15 +180,14 @@ def all_reports_batch(
                 )
             else:
                 df = compute(inputs)
-            # Rows are counted by the write itself (an observed metric), not
-            # by reading the folder back.
-            written = Observation(name)
-            df = df.observe(written, F.count(F.lit(1)).alias("rows"))
             if name == "sweets_receipt_ids":
                 write_lines(df, path)
             else:
                 write_result_tsv(df, path)
-            counts.append((name, written.get["rows"]))
+            # Counted from the written folder: one line per row. (An observed
+            # metric would leave the session unable to ship fitted ML models
+            # to tasks afterwards.)
+            counts.append((name, spark.read.text(path).count()))
         except Exception as error:  # every report is attempted before failing
             failures[name] = error
     if failures:
