@@ -39,6 +39,15 @@ def lines_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
     return stream_files(spark, reader, source)
 
 
+def already_seen(prior: DataFrame, batch: DataFrame) -> DataFrame:
+    """The batch's line ids that earlier batches recorded.
+
+    Written as recorded-ids semi-join batch-ids, so the side that grows with
+    the whole stream (the recorded ids) is only scanned and probed, while the
+    batch's ids are the side adaptive execution can broadcast."""
+    return prior.select("line_id").join(batch.select("line_id"), "line_id", "left_semi").distinct()
+
+
 class FirstArrivals:
     """Tracks which line ids have been seen, in a narrow batch log."""
 
@@ -59,7 +68,7 @@ class FirstArrivals:
                 if earliest is not None:
                     horizon = earliest.date() - dt.timedelta(days=self.retention_days)
                     prior = prior.where(F.col("arrival_date") >= F.lit(horizon))
-            firsts = firsts.join(prior.select("line_id"), "line_id", "left_anti")
+            firsts = firsts.join(already_seen(prior, firsts), "line_id", "left_anti")
         return firsts.checkpoint(eager=True)
 
     def record(self, new: DataFrame, batch_id: int) -> None:
