@@ -74,9 +74,17 @@ def receipt_chosen(fraction: float, seed: int):
 
 def sample_receipts_by_location(lines: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Every line (once, as first loaded) of a reproducible ``fraction`` sample
-    of whole receipts; each receipt is chosen independently."""
-    unique = first_arrivals(lines, *SALE_COLUMNS)
-    return unique.where(receipt_chosen(fraction, seed)).select("line_id", *SALE_COLUMNS)
+    of whole receipts; each receipt is chosen independently.
+
+    Only the rows of chosen receipts (about ``fraction`` of all rows) travel
+    whole; the first arrival of every line is found from a narrow
+    (line_id, earliest ingested_at) aggregation. A chosen row is a line's
+    first arrival exactly when it carries that earliest time, since rows equal
+    in line_id and ingested_at are copies."""
+    chosen = lines.where(receipt_chosen(fraction, seed))
+    earliest = lines.groupBy("line_id").agg(F.min("ingested_at").alias("ingested_at"))
+    firsts = chosen.join(earliest, ["line_id", "ingested_at"], "left_semi")
+    return firsts.dropDuplicates(["line_id"]).select("line_id", *SALE_COLUMNS)
 
 
 # Reference SQL (DuckDB): exact counts, which the estimates must equal for

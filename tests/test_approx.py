@@ -8,8 +8,10 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from possum.functions.columns import first_arrivals
 from possum.operators import approx
 from possum.plans import analytics
+from possum.schema import SALE_COLUMNS
 from tests.conftest import duck, rows_of
 
 
@@ -79,6 +81,18 @@ def test_heavy_hitters(spark, request, which):
             assert abs(got[jan] - lines) <= 0.001 * n
 
 
+@pytest.mark.parametrize("seed", [1, 42])
+def test_sample_rows_are_first_arrivals_of_chosen_receipts(spark, odd, seed):
+    lines = spark.read.parquet(f"{odd}/receipt_lines.parquet")
+    got = approx.sample_receipts_by_location(lines, fraction=0.05, seed=seed)
+    brute = (
+        first_arrivals(lines, *SALE_COLUMNS)
+        .where(approx.receipt_chosen(0.05, seed))
+        .select("line_id", *SALE_COLUMNS)
+    )
+    assert rows_of(got) == rows_of(brute)
+
+
 def test_sample_takes_whole_receipts_at_the_right_rate(spark, sf001):
     lines = spark.read.parquet(f"{sf001}/receipt_lines.parquet")
     sample = approx.sample_receipts_by_location(lines, fraction=0.01, seed=7)
