@@ -119,6 +119,16 @@ def test_lines_arriving_in_batches_with_a_restart(spark, odd):
     assert rows_of(totals) == rows_of(batch_receipt_totals(lines))
 
 
+def test_bounded_retention_still_drops_copies_arriving_within_it(spark, odd):
+    staged = tempfile.mkdtemp(prefix="possum-staged-")
+    source = tempfile.mkdtemp(prefix="possum-source-")
+    for part in split_by_time(os.path.join(odd, "receipt_lines.parquet"), "ingested_at", 3, staged):
+        os.link(part, os.path.join(source, os.path.basename(part)))
+    out = os.path.join(tempfile.mkdtemp(prefix="possum-out-"), "dedupe")
+    got = line_streams.stream_dedupe_lines(spark, source, out, retention_days=400, max_files_per_trigger=1)
+    assert rows_of(got) == rows_of(quality.dedupe_receipt_lines(read_receipt_lines(spark, odd)))
+
+
 def test_feed_deliveries_in_batches(spark, odd):
     staged = tempfile.mkdtemp(prefix="possum-staged-")
     source = tempfile.mkdtemp(prefix="possum-source-")
