@@ -172,6 +172,8 @@ SELECT * FROM receipt_lines l WHERE {timing.DRINK_LINE_SQL}
 HOURLY_HEATMAP_SQL = reshape.heatmap_sql(timing.NEW_GOODS_BY_HOLIDAY_HOUR_SQL, "day_of_week")
 SORT_RESULT_SQL = timing.SWEETS_BY_DAY_HOUR_SQL + " ORDER BY day, hour"
 WRITE_RESULT_TSV_SQL = spend.SWEETS_SPEND_BY_RECEIPT_SQL
+READ_RESULT_TSV_SQL = sales.RECEIPT_PAYMENTS_SQL
+READ_POS_CSV_SQL = f"SELECT * EXCLUDE (file_name, line_no) FROM ({feed.LOAD_POS_FEED_SQL})"
 WRITE_HEATMAP_CSV_SQL = (
     "SELECT * EXCLUDE (day_of_week) FROM ("
     + reshape.heatmap_sql(timing.NEW_GOODS_BY_HOLIDAY_HOUR_SQL, "day_of_week")

@@ -66,7 +66,9 @@ class FirstArrivals:
             if self.retention_days is not None:
                 earliest = batch.agg(F.min("ingested_at")).first()[0]
                 if earliest is not None:
-                    horizon = earliest.date() - dt.timedelta(days=self.retention_days)
+                    # A day of slack: the collected time is in the process's
+                    # local zone, the recorded arrival dates in the session's.
+                    horizon = earliest.date() - dt.timedelta(days=self.retention_days + 1)
                     prior = prior.where(F.col("arrival_date") >= F.lit(horizon))
             firsts = firsts.join(already_seen(prior, firsts), "line_id", "left_anti")
         return firsts.checkpoint(eager=True)

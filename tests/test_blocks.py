@@ -49,10 +49,7 @@ def test_block_matches_sql(spark, request, which, name, sql):
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_export_text_round_trip(spark, request, which):
     tables = request.getfixturevalue(which)
-    sql = "SELECT * EXCLUDE (file_name, line_no) FROM (" + __import__(
-        "possum.operators.feed", fromlist=["LOAD_POS_FEED_SQL"]
-    ).LOAD_POS_FEED_SQL + ")"
-    assert_same_rows(blocks.read_pos_csv(spark, tables), duck(tables), sql)
+    assert_same_rows(blocks.read_pos_csv(spark, tables), duck(tables), blocks.READ_POS_CSV_SQL)
 
 
 def test_heatmap_file_is_ordered_and_has_no_key(spark, sf001):
