@@ -196,12 +196,45 @@ def all_reports_batch(
     return spark.createDataFrame(counts, "report STRING, rows BIGINT")
 
 
+PURPOSES = {
+    "sweets_by_day_hour": "Receipts with sweets per day of month and hour.",
+    "sweets_by_weekday": "Receipts with sweets on working days, per day of week.",
+    "sweets_by_weekday_hour": "Receipts with sweets on working days, per day of week and hour.",
+    "sweets_by_holiday": "Receipts with sweets on weekends and holidays, per day of week.",
+    "sweets_by_holiday_hour": "Receipts with sweets on weekends and holidays, per day of week and hour.",
+    "new_goods_by_day_hour": "Receipts with new goods per day of month and hour.",
+    "new_goods_by_weekday": "Receipts with new goods on working days, per day of week.",
+    "new_goods_by_weekday_hour": "Receipts with new goods on working days, per day of week and hour.",
+    "new_goods_by_holiday": "Receipts with new goods on weekends and holidays, per day of week.",
+    "new_goods_by_holiday_hour": "Receipts with new goods on weekends and holidays, per day of week and hour.",
+    "child_goods_by_day_hour": "Receipts with child-segment goods per day of month and hour.",
+    "sweets_spend_by_receipt": "Recorded line totals of a receipt's sweets, per receipt and location.",
+    "sweets_avg_price_by_receipt": "Truncated mean unit price of a receipt's sweets lines.",
+    "sweets_price_sum_by_receipt": "Sum of a receipt's sweets unit prices, quantities ignored.",
+    "sweets_avg_price_by_category": "Truncated mean sweets unit price per category name and location.",
+    "onigiri_units": "Total rice balls sold, one row under the key 'onigiri' (none if no sale).",
+    "revenue_by_date": "Quantity-times-price revenue of all products per 'YYYY/MM/DD' date.",
+    "onigiri_units_by_flavor": "Rice-ball units per folded flavor.",
+    "receipt_payments": "One (sex, payment) row per sex label and receipt number, repeats kept.",
+    "avg_payment_by_sex": "Truncated mean payment per sex label.",
+    "sweets_receipt_ids": "Distinct receipt numbers holding sweets.",
+    "drinks_with_sweets": "Drink units per three-character category on receipts with sweets.",
+    "sweets_day_hour_heatmap": "Day-of-month by hour heatmap of receipts with sweets.",
+    "sweets_weekday_heatmap": "Weekday by hour heatmap of receipts with sweets on working days.",
+    "sweets_holiday_heatmap": "Weekday by hour heatmap of receipts with sweets on weekends and holidays.",
+    "new_goods_day_hour_heatmap": "Day-of-month by hour heatmap of receipts with new goods.",
+    "new_goods_weekday_heatmap": "Weekday by hour heatmap of receipts with new goods on working days.",
+    "new_goods_holiday_heatmap": "Weekday by hour heatmap of receipts with new goods on weekends and holidays.",
+    "child_goods_day_hour_heatmap": "Day-of-month by hour heatmap of receipts with child-segment goods.",
+}
+
+
 def _report_job(name: str) -> Callable[[SparkSession, str], DataFrame]:
     def job(spark: SparkSession, tables_dir: str) -> DataFrame:
         return report(spark, tables_dir, name)
 
-    job.__name__ = name
-    job.__doc__ = f"The {name} report over the tables in ``tables_dir``."
+    job.__name__ = job.__qualname__ = name
+    job.__doc__ = PURPOSES[name]
     return job
 
 
@@ -209,8 +242,8 @@ def _heatmap_job(name: str) -> Callable[[SparkSession, str], DataFrame]:
     def job(spark: SparkSession, tables_dir: str) -> DataFrame:
         return heatmap(spark, tables_dir, name)
 
-    job.__name__ = name
-    job.__doc__ = f"The {name} over the tables in ``tables_dir``."
+    job.__name__ = job.__qualname__ = name
+    job.__doc__ = PURPOSES[name]
     return job
 
 
