@@ -36,11 +36,13 @@ def is_train_receipt():
 
 
 def _categorical(columns: list[str], prefix: str) -> list:
-    stages = []
-    for c in columns:
-        stages.append(StringIndexer(inputCol=c, outputCol=f"{prefix}{c}_idx", handleInvalid="keep"))
-        stages.append(OneHotEncoder(inputCol=f"{prefix}{c}_idx", outputCol=f"{prefix}{c}_vec", handleInvalid="keep"))
-    return stages
+    """Index and one-hot encode several columns, each stage in one pass over
+    the data for all columns."""
+    indexed = [f"{prefix}{c}_idx" for c in columns]
+    return [
+        StringIndexer(inputCols=columns, outputCols=indexed, handleInvalid="keep"),
+        OneHotEncoder(inputCols=indexed, outputCols=[f"{prefix}{c}_vec" for c in columns], handleInvalid="keep"),
+    ]
 
 
 # ------------------------------------------------------------ buyer sex

@@ -74,30 +74,37 @@ def _filtered(spark: SparkSession, tables_dir: str, segment: str) -> DataFrame:
 
 
 def filter_sweets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Receipt lines of the sweets segment."""
     return _filtered(spark, tables_dir, segments.SWEETS)
 
 
 def filter_child_goods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Receipt lines of the child-goods segment."""
     return _filtered(spark, tables_dir, segments.CHILD_GOODS)
 
 
 def filter_drinks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Receipt lines of the drinks segment."""
     return _filtered(spark, tables_dir, segments.DRINKS)
 
 
 def filter_new_goods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Receipt lines whose category code carries the new-goods marker."""
     return _filtered(spark, tables_dir, segments.NEW_GOODS)
 
 
 def filter_onigiri(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Receipt lines whose category name is exactly the rice-ball name."""
     return _filtered(spark, tables_dir, segments.ONIGIRI)
 
 
 def filter_holidays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Receipt lines sold on weekend days or flagged holidays."""
     return segments.filter_holidays(lines(spark, tables_dir))
 
 
 def filter_weekdays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Receipt lines sold on known working days without the holiday flag."""
     return segments.filter_weekdays(lines(spark, tables_dir))
 
 
@@ -105,22 +112,27 @@ def filter_weekdays(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def with_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Receipt lines with quantity times unit price (64-bit)."""
     return lines(spark, tables_dir).withColumn("amount", columns.amount())
 
 
 def with_sales_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Receipt lines with the zero-padded 'YYYY/MM/DD' date text."""
     return lines(spark, tables_dir).withColumn("sales_date", columns.sales_date_text())
 
 
 def with_sex(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Receipt lines with the 'male'/'female' label."""
     return lines(spark, tables_dir).withColumn("sex", columns.sex_label())
 
 
 def with_flavor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Receipt lines with the folded rice-ball flavor (else the item name)."""
     return lines(spark, tables_dir).withColumn("flavor", flavor_rules(spark, tables_dir).flavor())
 
 
 def with_category_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Receipt lines with the three-character category group."""
     return lines(spark, tables_dir).withColumn("category_group", columns.category_group())
 
 

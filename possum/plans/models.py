@@ -30,14 +30,17 @@ def _save(spark: SparkSession, model, out_dir: str, metric: str, value: float |
 
 
 def frequent_category_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sets of category groups bought together on at least 1% of receipts."""
     return mining.frequent_category_sets(_lines(spark, tables_dir))
 
 
 def category_association_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rules "these groups, then that group" with support, confidence and lift."""
     return mining.category_association_rules(_lines(spark, tables_dir))
 
 
 def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Up to five products to suggest for each frequently bought product set."""
     return mining.product_recommendations(_lines(spark, tables_dir))
 
 
@@ -75,4 +78,5 @@ def receipt_basket_clusters(spark: SparkSession, tables_dir: str, out_dir: str |
 
 
 def daily_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each location's daily revenue forecast for the next four weeks, with an interval."""
     return learning.daily_revenue_forecast(_lines(spark, tables_dir))
