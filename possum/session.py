@@ -36,11 +36,15 @@ def shared_dir(spark: SparkSession) -> str:
     gets a fresh private temporary folder, which is then recorded as the
     session's checkpoint folder so every job of the session agrees on it.
     """
+    sc = spark.sparkContext
+    current = sc._jsc.sc().getCheckpointDir()
     conf_value = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if conf_value:
+        if not current.isDefined():
+            # Set on the session after the context started: register it so
+            # DataFrame.checkpoint() writes there too.
+            sc.setCheckpointDir(conf_value)
         return conf_value.rstrip("/")
-    sc = spark.sparkContext
-    current = sc._jsc.sc().getCheckpointDir()
     if current.isDefined():
         return str(current.get()).rstrip("/")
     if not sc.master.startswith("local"):
