@@ -246,6 +246,18 @@ def stream_hourly_revenue_by_location(
 # ------------------------------------------------------------ live timing report
 
 SWEETS_COUNT_SCHEMA = "day INT, hour INT, receipts BIGINT"
+TRIPLE = ["day", "hour", "receipt_id"]
+
+
+def _null_safe_join(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+    """Semi- or anti-join on (day, hour, receipt_id), null-safe on every key:
+    a null hour is a cell of its own."""
+    a, b = left.alias("a"), right.alias("b")
+    same = None
+    for c in TRIPLE:
+        cond = F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}"))
+        same = cond if same is None else same & cond
+    return a.join(b, same, how).select(*[F.col(f"a.{c}").alias(c) for c in TRIPLE])
 
 
 def stream_sweets_by_day_hour(
@@ -267,14 +279,10 @@ def stream_sweets_by_day_hour(
         triples = rules.filter(batch, SWEETS).select("day", "hour", "receipt_id").distinct()
         prior = seen.read_before(batch.sparkSession, batch_id)
         if prior is not None:
-            # Null-safe on every key: a null hour is a cell of its own.
-            t, p = triples.alias("t"), prior.alias("p")
-            same = (
-                F.col("t.day").eqNullSafe(F.col("p.day"))
-                & F.col("t.hour").eqNullSafe(F.col("p.hour"))
-                & F.col("t.receipt_id").eqNullSafe(F.col("p.receipt_id"))
-            )
-            triples = t.join(p, same, "left_anti").select("day", "hour", "receipt_id")
+            # Recorded triples are probed against this batch's (the side
+            # adaptive execution can broadcast), then removed from the batch.
+            recorded = _null_safe_join(prior.select(*TRIPLE), triples, "left_semi")
+            triples = _null_safe_join(triples, recorded, "left_anti")
         triples = triples.checkpoint(eager=True)
         counts.write(triples.groupBy("day", "hour").agg(F.count(F.lit(1)).alias("receipts")), batch_id)
         seen.write(triples, batch_id)
