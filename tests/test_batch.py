@@ -77,6 +77,20 @@ def test_shared_base_gives_each_timing_report(spark, odd):
         assert rows_of(timing.timing_report_from_base(base, name)) == rows_of(direct), name
 
 
+def test_single_report_and_heatmap_writers(spark, sf001):
+    out = tempfile.mkdtemp(prefix="possum-one-")
+    report_path = os.path.join(out, "weekday")
+    df = reports.run_report(spark, sf001, "sweets_by_weekday", report_path)
+    written = text.read_result_tsv(spark, report_path, TSV_SCHEMAS["sweets_by_weekday"])
+    assert rows_of(written) == rows_of(df)
+    heat_path = os.path.join(out, "heat")
+    heat = reports.write_heatmap(spark, sf001, "sweets_weekday_heatmap", heat_path)
+    files = [f for f in os.listdir(heat_path) if f.endswith(".csv")]
+    assert len(files) == 1
+    lines = open(os.path.join(heat_path, files[0]), encoding="utf-8").read().splitlines()
+    assert lines[0] == ",".join(str(h) for h in range(24)) and len(lines) == heat.count() + 1
+
+
 def test_batch_refuses_an_output_folder_holding_the_input(spark, sf001):
     folder = tempfile.mkdtemp(prefix="possum-guard-")
     for table in ("receipt_lines", "segment_rules", "flavor_rules"):
