@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from possum.functions.segments import FlavorRules, SegmentRules
 from possum.operators import baskets, reshape, sales, spend, timing
-from possum.plans import reports
+from possum.plans import analytics, reports
 from tests.conftest import rows_of
 
 
@@ -86,6 +86,17 @@ def test_holiday_filter_reaches_the_reader(spark, sf001):
     assert "In(day_of_week, [6,7])" in text and "StringContains(category_code,900000)" in text
 
 
+def test_first_arrival_queries_still_read_only_their_columns(spark, sf001):
+    text = plan_text(analytics.daily_revenue_by_location(spark, sf001))
+    scans = [line for line in text.splitlines() if "FileScan parquet" in line]
+    assert len(scans) == 1
+    read = scans[0].split("FileScan parquet [", 1)[1].split("]", 1)[0]
+    columns = sorted(c.split("#")[0] for c in read.split(","))
+    assert columns == sorted(
+        ["line_id", "ingested_at", "location", "receipt_id", "year", "month", "day", "unit_price", "quantity"]
+    )
+
+
 def test_drink_report_uses_a_semi_join(spark, sf001):
     text = plan_text(reports.report(spark, sf001, "drinks_with_sweets"))
     assert "LeftSemi" in text
