@@ -65,9 +65,8 @@ def read_pos_csv(
 
 
 def read_result_tsv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
-    """Read a result folder written by ``write_result_tsv`` with its schema."""
-    if isinstance(schema, str):
-        schema = T._parse_datatype_string(schema)
+    """Read a result folder written by ``write_result_tsv`` with its schema
+    (a StructType or a DDL string such as ``"sex STRING, payment BIGINT"``)."""
     df = (
         spark.read.schema(schema)
         .options(
@@ -81,7 +80,7 @@ def read_result_tsv(spark: SparkSession, path: str, schema: T.StructType | str)
         )
         .csv(path)
     )
-    return df.fillna("", subset=_string_columns(schema))
+    return df.fillna("", subset=_string_columns(df.schema))
 
 
 def _qualified(spark: SparkSession, path: str) -> str:
