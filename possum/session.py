@@ -37,16 +37,16 @@ def shared_dir(spark: SparkSession) -> str:
     session's checkpoint folder so every job of the session agrees on it.
     """
     sc = spark.sparkContext
-    current = sc._jsc.sc().getCheckpointDir()
+    current = sc.getCheckpointDir()
     conf_value = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if conf_value:
-        if not current.isDefined():
+        if current is None:
             # Set on the session after the context started: register it so
             # DataFrame.checkpoint() writes there too.
             sc.setCheckpointDir(conf_value)
         return conf_value.rstrip("/")
-    if current.isDefined():
-        return str(current.get()).rstrip("/")
+    if current is not None:
+        return str(current).rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError(
             f"{CHECKPOINT_DIR_KEY} is not set; point it at shared storage "

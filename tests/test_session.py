@@ -22,5 +22,5 @@ def test_run_dirs_are_new_folders_under_the_shared_dir(spark):
 def test_checkpoint_writes_to_the_shared_dir(spark):
     df = spark.range(10).checkpoint(eager=True)
     assert df.count() == 10
-    folder = spark.sparkContext._jsc.sc().getCheckpointDir().get()
+    folder = spark.sparkContext.getCheckpointDir()
     assert folder.replace("file:", "").startswith(shared_dir(spark))
