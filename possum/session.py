@@ -4,7 +4,6 @@ shared folder where jobs put intermediate tables, models and stream state."""
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -29,33 +28,17 @@ def build_session(app_name: str = "possum", master: str | None = None) -> SparkS
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
-
-    On a cluster this setting must name shared storage; jobs never fall back to
-    a machine-local folder there. Only a local-mode session without the setting
-    gets a fresh private temporary folder, which is then recorded as the
-    session's checkpoint folder so every job of the session agrees on it.
-    """
+    """The folder for intermediate tables, models and stream state that every
+    executor reaches: the session's ``spark.checkpoint.dir``. Where that is unset,
+    a folder in the session's warehouse is set in its place."""
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    conf_value = spark.conf.get(CHECKPOINT_DIR_KEY, None)
-    if conf_value:
-        if current is None:
-            # Set on the session after the context started: register it so
-            # DataFrame.checkpoint() writes there too.
-            sc.setCheckpointDir(conf_value)
-        return conf_value.rstrip("/")
-    if current is not None:
-        return str(current).rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError(
-            f"{CHECKPOINT_DIR_KEY} is not set; point it at shared storage "
-            "that every executor can reach"
-        )
-    path = tempfile.mkdtemp(prefix="possum-")
-    spark.conf.set(CHECKPOINT_DIR_KEY, path)
-    sc.setCheckpointDir(path)
-    return path
+    path = spark.conf.get(CHECKPOINT_DIR_KEY, None) or sc.getCheckpointDir()
+    if not path:
+        path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+        spark.conf.set(CHECKPOINT_DIR_KEY, path)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(path)
+    return str(path).rstrip("/")
 
 
 def run_dir(spark: SparkSession, purpose: str) -> str:
