@@ -17,7 +17,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from possum.llm.shingles import run_hashes
+from possum.llm.shingles import run_hashes, word_hashes
 from possum.llm.tables import let, without, written
 
 RESULT = "quality_rules"
@@ -65,7 +65,7 @@ def repeated_window_words(words: Column) -> Column:
             lambda acc: acc["total"],
         )
 
-    hashes = F.slice(run_hashes(words, WINDOW), F.lit(1), F.size(words) - (WINDOW - 1))
+    hashes = F.slice(run_hashes(word_hashes(words), WINDOW), F.lit(1), F.size(words) - (WINDOW - 1))
     repeats = let(
         hashes,
         lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), 0).otherwise(covered(h)),

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from possum.llm import quality_rules
+from possum.llm import decontamination, quality_rules
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -21,3 +21,14 @@ def judge_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     judged = quality_rules.assess(docs).select("doc_id", "quality_rules.*")
     first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     return judged.select(*first, "votes", "posterior")
+
+
+def find_benchmark_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document is benchmark text, and from which items."""
+    docs, items = table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark")
+    return decontamination.find_overlap(docs, items).select(
+        "doc_id", "n_words", "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"),
+        "contaminated",
+    )

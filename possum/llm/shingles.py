@@ -19,21 +19,34 @@ def ahead(values: Column, by: int) -> Column:
 def combined(values: Column, length: int, join) -> Column:
     """Per position, ``join`` over that element and the ``length - 1`` after it.
 
-    ``join`` takes two columns and must be associative in effect (a hash or a minimum
-    will do). The last ``length - 1`` results lack elements and mean nothing."""
+    Ranges are joined from two shorter ones that may overlap, so ``join`` must allow
+    that: minimum, maximum, or a hash of the parts. The last ``length - 1`` results lack
+    elements and mean nothing."""
 
     def grow(state: Column, have: int) -> Column:
         if have == length:
             return state
-        if 2 * have <= length:
-            return let(state, lambda s: grow(F.zip_with(s, ahead(s, have), join), 2 * have))
-        return F.zip_with(state, ahead(combined(values, length - have, join), have), join)
+        step = min(have, length - have)
+        return let(state, lambda s: grow(F.zip_with(s, ahead(s, step), join), have + step))
 
     return grow(values, 1)
 
 
-def run_hashes(words: Column, length: int) -> Column:
-    """64-bit hashes of the runs of ``length`` words starting at each word. The last
-    ``length - 1`` results belong to shorter runs."""
-    single = F.transform(words, lambda w: F.xxhash64(w))
-    return let(single, lambda h: combined(h, length, lambda a, b: F.xxhash64(a, b)))
+def run_hashes(single: Column, length: int) -> Column:
+    """64-bit hashes of the runs of ``length`` words starting at each word, from the
+    words' own hashes. The last ``length - 1`` results belong to shorter runs."""
+    return combined(single, length, lambda a, b: F.xxhash64(a, b))
+
+
+def word_hashes(words: Column) -> Column:
+    return F.transform(words, lambda w: F.xxhash64(w))
+
+
+def folded_words(text: Column) -> Column:
+    """The words of ``text``: runs of ASCII letters and digits and of all characters beyond
+    ASCII, with A-Z in lower case. A null text has none."""
+    text = F.coalesce(text, F.lit(""))
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    ascii_only = F.octet_length(text) == F.length(text)
+    folded = F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, capitals, capitals.lower()))
+    return F.array_remove(F.split(folded, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "")
