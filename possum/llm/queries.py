@@ -8,7 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from possum.llm import decontamination, quality_rules
+from possum.llm import decontamination, quality_rules, source_mixing
+from possum.llm.tables import written
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -32,3 +33,14 @@ def find_benchmark_text(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document go into a mix with the target words per source."""
+    docs = table(spark, tables_dir, "documents")
+    sized = docs.select(
+        "doc_id", F.col("doc_id").alias("row"), "source", source_mixing.size_in_words(F.col("text")).alias("size")
+    )
+    mixed = source_mixing.plan_copies(written(sized, "document-sizes"))
+    taken = F.col("copies") * F.col("size")
+    return mixed.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "copies")

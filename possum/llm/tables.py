@@ -23,6 +23,11 @@ def let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def record(**fields: Column) -> Column:
+    """A struct with these fields."""
+    return F.named_struct(*[x for name, value in fields.items() for x in (F.lit(name), value)])
+
+
 def without(df: DataFrame, *names: str) -> DataFrame:
     """``df`` without the columns called ``names`` in any letter case, to make room for new ones."""
     taken = {n.lower() for n in names}
