@@ -8,8 +8,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from possum.llm import decontamination, quality_rules, source_mixing
+from possum.llm import decontamination, quality_rules, source_mixing, token_files
 from possum.llm.tables import written
+from possum.session import run_dir
+
+
+WORD_TOKENIZER = "word_bpe_49k.json"
+END_OF_DOCUMENT = 2
+
+
+def tokenizer_file(name: str) -> str:
+    """A tokenizer file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -44,3 +54,13 @@ def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     mixed = source_mixing.plan_copies(written(sized, "document-sizes"))
     taken = F.col("copies") * F.col("size")
     return mixed.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "copies")
+
+
+def write_documents_as_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place, length and checksum of every document's token ids, read back from the token
+    files that this job writes."""
+    path = run_dir(spark, "token-files")
+    docs = table(spark, tables_dir, "documents")
+    token_files.write_token_files(docs, path, tokenizer_file(WORD_TOKENIZER), END_OF_DOCUMENT)
+    read = token_files.read_token_files(spark, path)
+    return read.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
