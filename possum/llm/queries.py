@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from possum.llm import decontamination, quality_rules, source_mixing, token_files
+from possum.llm import decontamination, near_duplicates, quality_rules, source_mixing, token_files
 from possum.llm.tables import written
 from possum.session import run_dir
 
@@ -64,3 +64,8 @@ def write_documents_as_tokens(spark: SparkSession, tables_dir: str) -> DataFrame
     token_files.write_token_files(docs, path, tokenizer_file(WORD_TOKENIZER), END_OF_DOCUMENT)
     read = token_files.read_token_files(spark, path)
     return read.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of near duplicates of every document, named by its smallest document."""
+    return near_duplicates.near_duplicates(table(spark, tables_dir, "documents"))
