@@ -147,3 +147,10 @@ def find_overlap(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
     counted = by_row.select("doc_id", "n_words", covered_words(F.col("spans")).cast("long").alias("n_hit"), "item_ids")
     return counted.withColumn("contaminated", F.expr("n_hit > 0 AND 20 * n_hit >= n_words"))
+
+
+def without_benchmark_text(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``docs`` without the contaminated documents. Rows without a doc_id all stay."""
+    found = find_overlap(docs, benchmark).where("contaminated AND doc_id IS NOT NULL")
+    found = written(found.select("doc_id").distinct(), "contaminated-documents")
+    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)

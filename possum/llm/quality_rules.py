@@ -171,3 +171,8 @@ def assess(docs: DataFrame) -> DataFrame:
         .withField("base_failed", failed)
         .withField("kept", ~failed & (F.col("_posterior") >= 0.5)),
     ).drop("_votes", "_posterior")
+
+
+def keep_good(docs: DataFrame) -> DataFrame:
+    """``docs`` without those that the quality rules reject."""
+    return assess(docs).where(f"{RESULT}.kept").select(*docs.columns)

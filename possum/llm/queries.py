@@ -59,10 +59,14 @@ def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_documents_as_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place, length and checksum of every document's token ids, read back from the token
     files that this job writes."""
-    path = run_dir(spark, "token-files")
-    docs = table(spark, tables_dir, "documents")
+    return token_file_contents(table(spark, tables_dir, "documents"))
+
+
+def token_file_contents(docs: DataFrame) -> DataFrame:
+    """Write ``docs`` as token files in a new folder and summarise what they hold."""
+    path = run_dir(docs.sparkSession, "token-files")
     token_files.write_token_files(docs, path, tokenizer_file(WORD_TOKENIZER), END_OF_DOCUMENT)
-    read = token_files.read_token_files(spark, path)
+    read = token_files.read_token_files(docs.sparkSession, path)
     return read.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
