@@ -3,16 +3,20 @@ table and returns a digest of the result."""
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from possum.llm import decontamination, near_duplicates, quality_rules, source_mixing, token_files
+from possum.llm import chat, decontamination, near_duplicates, quality_rules, source_mixing, token_files, word_pieces
 from possum.llm.tables import written
 from possum.session import run_dir
 
 
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 
@@ -73,3 +77,47 @@ def token_file_contents(docs: DataFrame) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The class of near duplicates of every document, named by its smallest document."""
     return near_duplicates.near_duplicates(table(spark, tables_dir, "documents"))
+
+
+def count_word_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words and greedy word pieces of every document."""
+    return word_pieces.count_pieces(table(spark, tables_dir, "documents"), tokenizer_file(WORD_TOKENIZER))
+
+
+def format_turns(turns: DataFrame) -> DataFrame:
+    """Format all conversations of ``turns`` for training, read them back from the tokens,
+    and digest each: its turns, the text to learn, and the length of the formatted string."""
+    path = tokenizer_file(BYTE_TOKENIZER)
+    formatted = written(chat.format_conversations(turns, path), "chat-tokens")
+    read = chat.read_turns(formatted, path)
+
+    def digest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One row per conversation, whose turns follow one another; only sums are held."""
+        names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+        kinds = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
+        current, state = None, None
+
+        def row() -> pa.RecordBatch:
+            n, turns_sha, loss, loss_sha, length = state
+            values = [current, n, turns_sha.hexdigest(), loss, loss_sha.hexdigest(), length]
+            return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, kinds)], names)
+
+        for batch in batches:
+            for conv, role, text, learned, length in zip(*(batch[c].to_pylist() for c in columns)):
+                if state is None or conv != current:
+                    if state:
+                        yield row()
+                    current, state = conv, [0, hashlib.sha256(), 0, hashlib.sha256(), 0]
+                state[0] += 1
+                state[1].update(f"{role}\n{text}\n".encode())
+                state[2] += len(learned)
+                state[3].update(learned.encode())
+                state[4] += length
+        if state:
+            yield row()
+
+    columns = ["conv_id", "role", "text", "learned", "length"]
+    ordered = read.withColumn("length", F.length("rendered")).repartition("conv_id").sortWithinPartitions("conv_id", "place")
+    return ordered.select(*columns).mapInArrow(
+        digest, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+    )
