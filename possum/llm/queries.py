@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from possum.llm import chat, decontamination, near_duplicates, quality_rules, source_mixing, token_files, word_pieces
+from possum.llm import chat, decontamination, near_duplicates, quality_rules, source_mixing, token_files, url_filter, word_pieces
 from possum.llm.tables import written
 from possum.session import run_dir
 
@@ -20,6 +20,13 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 
+URL_RULES = [
+    url_filter.Rule("block", "net/"),
+    url_filter.Rule("allow", "example.net/en/"),
+    url_filter.Rule("block", "example.com/de/"),
+    url_filter.Rule("allow", "org/fr/"),
+]
+
 
 def tokenizer_file(name: str) -> str:
     """A tokenizer file in the folder that the environment variable TOKENIZER_DIR names."""
@@ -74,6 +81,11 @@ def token_file_contents(docs: DataFrame) -> DataFrame:
     return read.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def judge_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each crawled page may be used, by URL_RULES and the pages' aliases."""
+    return url_filter.judge_pages(table(spark, tables_dir, "pages"), URL_RULES)
+
+
 def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The class of near duplicates of every document, named by its smallest document."""
     return near_duplicates.near_duplicates(table(spark, tables_dir, "documents"))
