@@ -8,10 +8,10 @@ import os
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from possum.llm import chat, decontamination, near_duplicates, quality_rules, source_mixing, token_files, url_filter, word_pieces
+from possum.llm import chat, decontamination, language_id, near_duplicates, quality_rules, source_mixing, token_files, url_filter, word_pieces
 from possum.llm.tables import written
 from possum.session import run_dir
 
@@ -28,6 +28,11 @@ URL_RULES = [
 ]
 
 
+def held_out() -> Column:
+    """True for the third of the documents that models never learn from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
 def tokenizer_file(name: str) -> str:
     """A tokenizer file in the folder that the environment variable TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -86,6 +91,15 @@ def judge_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return url_filter.judge_pages(table(spark, tables_dir, "pages"), URL_RULES)
 
 
+def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, from models of the documents that are not held out."""
+    docs = table(spark, tables_dir, "documents")
+    models = language_id.learn(docs.where(~held_out()))
+    found = written(language_id.identify(docs, models).withColumn("held_out", held_out()), "languages")
+    marked = language_id.mark_foreign(found, found.where("NOT held_out"))
+    return marked.select("doc_id", "held_out", "lang_pred", "score", "bits", "foreign")
+
+
 def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The class of near duplicates of every document, named by its smallest document."""
     return near_duplicates.near_duplicates(table(spark, tables_dir, "documents"))
