@@ -34,31 +34,37 @@ def _folded() -> np.ndarray:
 
 
 FOLDED = _folded()
+VALUES = np.append(np.uint64(0), mix(np.arange(1, 256, dtype=np.uint64)))
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Which text each word is in, and its hash. Words are runs of ASCII letters and digits
-    and of all characters beyond ASCII, compared without regard to A-Z or a-z."""
-    raw, ends = text_bytes(texts)
-    letters = FOLDED[raw]
-    inside = letters > 0
+def span_hashes(letters: np.ndarray, inside: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which text each run of ``inside`` bytes is in, and the hash of its ``letters``. Runs end
+    with their text, of which ``ends`` has the ends; a letter 0 adds nothing to a hash."""
     starts_here = inside.copy()
     starts_here[1:] &= ~inside[:-1]
-    first_bytes = ends[:-1][ends[:-1] < len(raw)]
-    starts_here[first_bytes] = inside[first_bytes]  # words end with their text
+    first_bytes = ends[:-1][ends[:-1] < len(letters)]
+    starts_here[first_bytes] = inside[first_bytes]
     starts = np.flatnonzero(starts_here)
     if not len(starts):
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    # The hash of a word is a polynomial of its letters; a running sum gives all at once.
-    powers = np.cumprod(np.full(len(raw), ODD))
-    total = np.cumsum(mix(letters.astype(np.uint64)) * powers * inside)
+    # The hash of a run is a polynomial of its letters; a running sum gives all at once.
+    powers = np.cumprod(np.full(len(letters), ODD))
+    total = np.cumsum(VALUES[letters] * powers * inside)
     before = np.where(starts > 0, total[starts - 1], np.uint64(0))
     upto = np.append(before[1:], total[-1])
     inverse = np.uint64(pow(int(ODD), -1, 1 << 64))
-    back = np.cumprod(np.full(len(raw), inverse))
+    back = np.cumprod(np.full(len(letters), inverse))
     return np.searchsorted(ends, starts, side="right"), mix((upto - before) * back[starts])
 
 
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Which text each word is in, and its hash. Words are runs of ASCII letters and digits
+    and of all characters beyond ASCII, compared without regard to A-Z or a-z."""
+    raw, ends = text_bytes(texts)
+    letters = FOLDED[raw]
+    return span_hashes(letters, letters > 0, ends)
+
+
 def shingle_counts(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct runs of ``length`` words in each text: text, hash, count. A text with
     fewer words, but some, has one run of them all."""
