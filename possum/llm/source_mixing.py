@@ -121,7 +121,8 @@ def copies_by_size(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     tilts = (
         sizes.where("size > 0").groupBy("source").agg(F.sort_array(F.collect_list(group)).alias("groups"))
         .join(targets.withColumnRenamed("source", "_s"), F.col("source").eqNullSafe(F.col("_s")))
-        .select("source", "target", tilt(F.col("groups"), F.col("target")).alias("tilt"), F.explode("groups").alias("g"))
+        .withColumn("tilt", tilt(F.col("groups"), F.col("target")))  # apart from explode: once per source
+        .select("source", "target", "tilt", F.explode("groups").alias("g"))
         .select("source", "target", "tilt", "g.*")
     )
     rate = F.least(F.exp(F.least(F.col("tilt") * F.col("size"), F.lit(1.0))), F.lit(float(MAX_COPIES)))
