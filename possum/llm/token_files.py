@@ -26,6 +26,7 @@ from possum.llm.huffman import Code, code_lengths
 from possum.llm.running import PART, offsets
 from possum.llm.tables import written
 from possum.llm.tokens import TextEncoder
+from possum.llm.worker_store import kept_in_worker
 
 MAX_CODE_BITS = 20
 BLOCK_BYTES = 1 << 20
@@ -41,7 +42,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, end: int) -> DataFram
     all stay."""
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, before = TextEncoder(tokenizer_path), 0
+        encoder, before = kept_in_worker(f"encoder {tokenizer_path}", lambda: TextEncoder(tokenizer_path)), 0
         for piece in pieces(batches, "text"):
             ids = [np.frombuffer(x, encoder.width).astype("<u4") for x in encoder.encode(piece["text"].to_pylist(), end)]
             sizes = np.array([len(x) for x in ids])
@@ -99,7 +100,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end: int)
                     "range": int(parts[a]),
                 }], block_schema())
 
-    sized = encoded.withColumn("_n", F.octet_length("ids") / 4)
+    sized = encoded.withColumn("_n", F.expr("octet_length(ids) div 4"))
     placed = encoded.join(F.broadcast(offsets(sized, "_n")), PART)
     placed = placed.select("doc_id", (F.col("_before") + F.col("before")).alias("start"), "ids", PART)
     placed.mapInArrow(pack, BLOCKS).write.partitionBy("range").parquet(f"{path}/blocks")

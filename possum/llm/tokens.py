@@ -7,29 +7,56 @@ import os
 import numpy as np
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 400_000
-
+from possum.llm.worker_store import WordStore
 
 class TextEncoder:
     """Token ids of whole texts as the library gives them, without added special tokens.
 
-    Tokenizers that drop white space treat every word between blanks on its own. For
-    those, each word is encoded once and its ids are kept, up to CACHED_WORDS words, after
-    which the store starts afresh; other tokenizers get the whole texts."""
+    A tokenizer that drops white space and sets stops and commas apart treats every word
+    on its own. For such a one, the ids of words are kept, so that a word is seldom encoded
+    twice. Others get the whole texts."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         self.tokenizer = Tokenizer.from_file(path)
-        splitter = self.tokenizer.pre_tokenizer
-        pieces = [piece for piece, _ in splitter.pre_tokenize_str("a b\nc")] if splitter else []
-        self.by_word = pieces == ["a", "b", "c"]
+        self.by_word = self._splits("a b\nc.", ["a", "b", "c", "."]) and self._splits("1,", ["1", ","])
+        self.folds_case = self.tokenizer.encode("Ab").ids == self.tokenizer.encode("ab").ids
         self.width = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.known: dict[str, bytes] = {}
+        self.known = WordStore()
+
+    def _splits(self, text: str, pieces: list[str]) -> bool:
+        splitter = self.tokenizer.pre_tokenizer
+        return bool(splitter) and [piece for piece, _ in splitter.pre_tokenize_str(text)] == pieces
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, self.width).tobytes() for e in found]
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """The same for words of letters only, in one call."""
+        found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        word = np.array(found.word_ids, np.int64)
+        starts = np.searchsorted(word, np.arange(len(words) + 1)) * self.width.itemsize
+        if len(words) and word[-1] != len(words) - 1:  # a letter that the tokenizer doesn't know as one
+            return self._encode(words)
+        ids = np.array(found.ids, self.width).tobytes()
+        return [ids[a:b] for a, b in zip(starts.tolist(), starts[1:].tolist())]
+
+    def _learn(self, words: set[str]) -> None:
+        """Put ``words`` into the store; a stop or comma at the end is looked up apart."""
+        cores = {}
+        for word in words:
+            core = word[:-1] if word[-1:] in (".", ",") and word[:-1].lower().isalnum() else word
+            cores[word] = core.lower() if self.folds_case and core.isascii() and core.isalnum() else core
+        new = {".", ","}.union(cores.values()).difference(self.known)
+        plain = [word for word in new if word.isalpha()]
+        other = [word for word in new if not word.isalpha()]
+        self.known.update(zip(plain, self._encode_words(plain)))
+        self.known.update(zip(other, self._encode(other)))
+        for word, core in cores.items():
+            ids = self.known[core]
+            self.known[word] = ids if len(word) == len(core) else ids + self.known[word[-1]]
+
     def encode(self, texts: list[str | None], end: int | None = None) -> list[bytes]:
         """The ids of each text as little-endian integers of ``width``, then ``end``."""
         last = b"" if end is None else np.array([end], self.width).tobytes()
@@ -37,8 +64,5 @@ class TextEncoder:
         if not self.by_word:
             return [ids + last for ids in self._encode(whole)]
         split = [text.replace("\n", " ").split(" ") for text in whole]
-        if len(self.known) > CACHED_WORDS:
-            self.known = {}
-        new = list(set().union(*split).difference(self.known))
-        self.known.update(zip(new, self._encode(new)))
+        self._learn(self.known.missing(set().union(*split)))
         return [b"".join(map(self.known.__getitem__, words)) + last for words in split]

@@ -18,8 +18,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from possum.llm.batches import pieces
-
-CACHED_WORDS = 400_000
+from possum.llm.worker_store import WordStore, kept_in_worker
 
 
 class PieceCounter:
@@ -92,8 +91,10 @@ def count_pieces(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     vocabulary, end_mark = list(model["vocab"]), model["end_of_word_suffix"] or ""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, counter = Tokenizer.from_str(settings), PieceCounter(vocabulary, end_mark)
-        known: dict[str, tuple[int, int]] = {}
+        tokenizer, counter, known = kept_in_worker(
+            f"pieces {tokenizer_path}",
+            lambda: (Tokenizer.from_str(settings), PieceCounter(vocabulary, end_mark), WordStore()),
+        )
 
         def measure(chunk: str) -> tuple[int, int]:
             words = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(chunk)) if chunk else []
@@ -101,11 +102,9 @@ def count_pieces(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
         for piece in pieces(batches, "text"):
             totals = np.zeros((piece.num_rows, 2), np.int64)
-            if len(known) > CACHED_WORDS:
-                known.clear()
-            for row, text in enumerate(piece["text"].to_pylist()):
-                chunks = (text or "").replace("\n", " ").split(" ")
-                known.update((chunk, measure(chunk)) for chunk in set(chunks).difference(known))
+            split = [(text or "").replace("\n", " ").split(" ") for text in piece["text"].to_pylist()]
+            known.update((chunk, measure(chunk)) for chunk in known.missing(set().union(*split)))
+            for row, chunks in enumerate(split):
                 totals[row] = np.sum([known[chunk] for chunk in chunks], axis=0)
             yield pa.RecordBatch.from_arrays(
                 [piece["doc_id"], pa.array(totals[:, 0]), pa.array(totals[:, 1])], ["doc_id", "n_words", "n_pieces"]
