@@ -21,6 +21,7 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.by_word = self._splits("a b\nc.", ["a", "b", "c", "."]) and self._splits("1,", ["1", ","])
         self.folds_case = self.tokenizer.encode("Ab").ids == self.tokenizer.encode("ab").ids
+        self.special = [token.content.lower() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.width = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known = WordStore()
 
@@ -47,7 +48,7 @@ class TextEncoder:
         cores = {}
         for word in words:
             core = word[:-1] if word[-1:] in (".", ",") and word[:-1].lower().isalnum() else word
-            cores[word] = core.lower() if self.folds_case and core.isascii() and core.isalnum() else core
+            cores[word] = core
         new = {".", ","}.union(cores.values()).difference(self.known)
         plain = [word for word in new if word.isalpha()]
         other = [word for word in new if not word.isalpha()]
@@ -57,12 +58,17 @@ class TextEncoder:
             ids = self.known[core]
             self.known[word] = ids if len(word) == len(core) else ids + self.known[word[-1]]
 
+    def _folded(self, text: str) -> str:
+        """``text`` in small letters if that can't change its ids, so that fewer words differ."""
+        small = text.lower() if self.folds_case and text.isascii() else text
+        return text if any(token in small for token in self.special) else small
+
     def encode(self, texts: list[str | None], end: int | None = None) -> list[bytes]:
         """The ids of each text as little-endian integers of ``width``, then ``end``."""
         last = b"" if end is None else np.array([end], self.width).tobytes()
         whole = [text or "" for text in texts]
         if not self.by_word:
             return [ids + last for ids in self._encode(whole)]
-        split = [text.replace("\n", " ").split(" ") for text in whole]
+        split = [self._folded(text).replace("\n", " ").split(" ") for text in whole]
         self._learn(self.known.missing(set().union(*split)))
         return [b"".join(map(self.known.__getitem__, words)) + last for words in split]
