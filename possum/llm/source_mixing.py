@@ -152,12 +152,14 @@ def plan_copies(docs: DataFrame) -> DataFrame:
     plan = written(copies_by_size(sizes, targets), "source-copies")
     plan = plan.select(F.col("source").alias("_s"), F.col("size").alias("_size"), "n", F.col("copies").alias("_all"))
     same = F.col("source").eqNullSafe(F.col("_s")) & (F.col("size") == F.col("_size"))
-    split = F.pmod(F.xxhash64("row"), F.ceil(F.coalesce("n", F.lit(1)) / RANKED_TOGETHER))
-    share = F.col("_all") / F.col("n") + 1e-12
+    parts = F.ceil(F.coalesce("n", F.lit(1)) / RANKED_TOGETHER)
+    split = F.pmod(F.xxhash64("row"), parts)
+    # Copies due up to a rank. Each part of a split group rounds at another point.
+    due = lambda rank: F.floor(rank * F.col("_all") / F.col("n") + F.col("split") / parts + 1e-9)
     together = Window.partitionBy("source", "size", "split").orderBy(F.xxhash64("row"), "row")
     ranked = (
         docs.join(plan, same, "left").withColumn("split", split).withColumn("rank", F.row_number().over(together))
-        .withColumn("copies", F.floor(F.col("rank") * share) - F.floor((F.col("rank") - 1) * share))
+        .withColumn("copies", due(F.col("rank")) - due(F.col("rank") - 1))
     )
     copies = F.least(F.coalesce("copies", F.lit(1)), F.lit(MAX_COPIES)).cast("int")
     targets = targets.withColumnRenamed("source", "_t")
