@@ -6,31 +6,31 @@ overwrite, so when Structured Streaming replays a batch after a stop (it
 replays the same offsets with the same id) the partition is rewritten, not
 appended to: nothing is lost and nothing is written twice.
 
-Readers either take the rows as they are, or resolve them (keep the latest
-row per key, or add up partial aggregates) at read time, which is how the
-upserted tables of the streaming jobs are kept without rewriting them.
+``Totals`` keeps upserted tables in such a log: a batch writes only the rows it
+changes, and the latest row of a key counts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
-BATCH_ID = "batch_id"
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from possum.sources.tables import path_exists
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
+BATCH_ID = "batch_id"
 
 
 class BatchLog:
-    """A table of rows written one micro-batch at a time."""
+    """A table of rows with the given schema, written one micro-batch at a time.
+    Batches without rows leave it as it is."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, schema: str):
         self.path = path
+        self.schema = schema
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         (
@@ -41,18 +41,52 @@ class BatchLog:
             .parquet(self.path)
         )
 
-    def read(self, spark: SparkSession) -> DataFrame | None:
-        """All rows written so far, with their batch id; None before the
-        first write."""
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All rows written so far, with their batch id."""
+        schema = f"{self.schema}, {BATCH_ID} BIGINT"
         if not path_exists(spark, self.path):
-            return None
-        return spark.read.parquet(self.path)
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(self.path)
+
+    def rows(self, spark: SparkSession) -> DataFrame:
+        """All rows written so far."""
+        return self.read(spark).drop(BATCH_ID)
 
-    def read_before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+    def read_before(self, spark: SparkSession, batch_id: int) -> DataFrame:
         """Rows of batches earlier than ``batch_id`` (partition pruned), so a
         replayed batch never sees its own earlier attempt."""
-        rows = self.read(spark)
-        return None if rows is None else rows.where(F.col(BATCH_ID) < batch_id)
+        return self.read(spark).where(F.col(BATCH_ID) < batch_id)
+
+
+def on_equal_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Semi- or anti-join on ``keys``, in which a null equals a null."""
+    a, b = left.alias("a"), right.alias("b")
+    same = reduce(and_, (F.col(f"a.{k}").eqNullSafe(F.col(f"b.{k}")) for k in keys))
+    return a.join(b, same, how)
+
+
+class Totals:
+    """Running totals per key. Each micro-batch writes the new totals of the keys it
+    changes; a key's latest row is its current total. ``totals`` names the aggregate
+    function that joins two values of each column."""
+
+    def __init__(self, path: str, schema: str, keys: list[str], totals: dict[str, Callable[[str], Column]]):
+        self.log = BatchLog(path, schema)
+        self.keys = keys
+        self.totals = totals
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        last = F.max_by(F.struct(*self.totals), F.col(BATCH_ID)).alias("last")
+        return rows.groupBy(*self.keys).agg(last).select(*self.keys, "last.*")
+
+    def add(self, changes: DataFrame, batch_id: int) -> None:
+        earlier = self.log.read_before(changes.sparkSession, batch_id)
+        earlier = self._latest(on_equal_keys(earlier, changes, self.keys, "left_semi"))
+        merged = earlier.unionByName(changes).groupBy(*self.keys)
+        self.log.write(merged.agg(*[join(c).alias(c) for c, join in self.totals.items()]), batch_id)
+
+    def current(self, spark: SparkSession) -> DataFrame:
+        return self._latest(self.log.read(spark))
 
 
 def run_available(query_builder) -> None:

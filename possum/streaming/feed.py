@@ -30,6 +30,17 @@ def feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
     return stream_files(spark, reader, source)
 
 
+def _logs(out_dir: str) -> tuple[BatchLog, BatchLog, BatchLog]:
+    """The deliveries seen, the loaded and the quarantined lines."""
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in LOADED_FEED_SCHEMA)
+    key = "file_name STRING, line_no BIGINT, received_at TIMESTAMP"
+    return (
+        BatchLog(os.path.join(out_dir, "deliveries"), "file_name STRING, received_at TIMESTAMP"),
+        BatchLog(os.path.join(out_dir, "loaded"), f"{fields}, received_at TIMESTAMP"),
+        BatchLog(os.path.join(out_dir, "quarantine"), f"{key}, line STRING, reason STRING"),
+    )
+
+
 def _latest_only(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
     latest = deliveries.groupBy("file_name").agg(F.max("received_at").alias("received_at"))
     return rows.join(latest, ["file_name", "received_at"], "left_semi")
@@ -40,9 +51,7 @@ def stream_load_feed(
 ) -> DataFrame:
     """Load deliveries continuously; returns the current loaded lines (the
     quarantine is kept beside them, see ``streamed_quarantine``)."""
-    deliveries = BatchLog(os.path.join(out_dir, "deliveries"))
-    loaded = BatchLog(os.path.join(out_dir, "loaded"))
-    quarantined = BatchLog(os.path.join(out_dir, "quarantine"))
+    deliveries, loaded, quarantined = _logs(out_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         shared_dir(batch.sparkSession)  # checkpoint() below writes to the shared folder
@@ -71,17 +80,13 @@ def stream_load_feed(
 
 def streamed_loaded(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current loaded lines: each file's latest delivery only."""
-    rows = BatchLog(os.path.join(out_dir, "loaded")).read(spark)
-    seen = BatchLog(os.path.join(out_dir, "deliveries")).read(spark)
-    if rows is None or seen is None:
-        return spark.createDataFrame([], LOADED_FEED_SCHEMA)
-    return _latest_only(rows, seen).dropDuplicates(feed.FEED_KEY).select(*LOADED_FEED_SCHEMA.fieldNames())
+    deliveries, loaded, _ = _logs(out_dir)
+    current = _latest_only(loaded.read(spark), deliveries.read(spark)).dropDuplicates(feed.FEED_KEY)
+    return current.select(*LOADED_FEED_SCHEMA.fieldNames())
 
 
 def streamed_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current quarantined lines: each file's latest delivery only."""
-    rows = BatchLog(os.path.join(out_dir, "quarantine")).read(spark)
-    seen = BatchLog(os.path.join(out_dir, "deliveries")).read(spark)
-    if rows is None or seen is None:
-        return spark.createDataFrame([], "file_name STRING, line_no BIGINT, line STRING, reason STRING")
-    return _latest_only(rows, seen).dropDuplicates(feed.FEED_KEY).select(*feed.FEED_KEY, "line", "reason")
+    deliveries, _, quarantined = _logs(out_dir)
+    current = _latest_only(quarantined.read(spark), deliveries.read(spark)).dropDuplicates(feed.FEED_KEY)
+    return current.select(*feed.FEED_KEY, "line", "reason")

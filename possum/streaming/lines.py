@@ -6,9 +6,9 @@ micro-batch is handled in ``foreachBatch`` with ordinary DataFrame code:
 1. the batch's exact first arrival per line_id (``min_by`` over
    ``ingested_at``), so an original and its re-sent copy in the same batch
    resolve to the original;
-2. a left anti-join against the line ids already recorded by earlier batches
-   (optionally only those that arrived within ``retention_days``, which bounds
-   the ids read per batch);
+2. a left anti-join against the line ids already recorded by earlier batches,
+   of which only those in the batch's own range of ids are read: ids rise with
+   arrival, so the reader skips nearly all older files;
 3. the resulting new lines are checkpointed (cutting the lineage to the tables
    being written) and written to the job's batch logs.
 
@@ -18,7 +18,6 @@ neither loses nor repeats lines. The final tables are read back from the logs.
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +27,10 @@ from possum.functions.columns import amount, first_arrivals, hours_between, sale
 from possum.functions.segments import SWEETS, SegmentRules
 from possum.schema import RECEIPT_LINES_COLUMNS, RECEIPT_LINES_SCHEMA
 from possum.session import shared_dir
-from possum.streaming.batches import BATCH_ID, BatchLog, run_available, stream_files
+from possum.streaming.batches import BatchLog, Totals, run_available, stream_files
+
+
+LINE_COLUMNS = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RECEIPT_LINES_SCHEMA)
 
 
 def lines_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -51,9 +53,8 @@ def already_seen(prior: DataFrame, batch: DataFrame) -> DataFrame:
 class FirstArrivals:
     """Tracks which line ids have been seen, in a narrow batch log."""
 
-    def __init__(self, seen_path: str, retention_days: int | None = None):
-        self.seen = BatchLog(seen_path)
-        self.retention_days = retention_days
+    def __init__(self, out_dir: str):
+        self.seen = BatchLog(os.path.join(out_dir, "seen"), "line_id BIGINT")
 
     def new_lines(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """First arrivals in ``batch`` of line ids never seen before, all 24
@@ -61,22 +62,12 @@ class FirstArrivals:
         spark = batch.sparkSession
         shared_dir(spark)  # checkpoint() below writes to the shared folder
         firsts = first_arrivals(batch, *RECEIPT_LINES_COLUMNS).select(*RECEIPT_LINES_COLUMNS)
-        prior = self.seen.read_before(spark, batch_id)
-        if prior is not None:
-            if self.retention_days is not None:
-                earliest = batch.agg(F.min("ingested_at")).first()[0]
-                if earliest is not None:
-                    # A day of slack: the collected time is in the process's
-                    # local zone, the recorded arrival dates in the session's.
-                    horizon = earliest.date() - dt.timedelta(days=self.retention_days + 1)
-                    prior = prior.where(F.col("arrival_date") >= F.lit(horizon))
-            firsts = firsts.join(already_seen(prior, firsts), "line_id", "left_anti")
-        return firsts.checkpoint(eager=True)
+        ids = batch.agg(F.min("line_id").alias("low"), F.max("line_id").alias("high")).first()
+        prior = self.seen.read_before(spark, batch_id).where(F.col("line_id").between(ids["low"], ids["high"]))
+        return firsts.join(already_seen(prior, firsts), "line_id", "left_anti").checkpoint(eager=True)
 
     def record(self, new: DataFrame, batch_id: int) -> None:
-        self.seen.write(
-            new.select("line_id", F.to_date("ingested_at").alias("arrival_date")), batch_id
-        )
+        self.seen.write(new.select("line_id").repartitionByRange("line_id"), batch_id)
 
 
 def _run(stream: DataFrame, checkpoint: str, handle) -> None:
@@ -89,13 +80,13 @@ def _run(stream: DataFrame, checkpoint: str, handle) -> None:
 
 
 def stream_dedupe_lines(
-    spark: SparkSession, source: str, out_dir: str, retention_days: int | None = None,
+    spark: SparkSession, source: str, out_dir: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Continuously keep the first arrival of each line id; returns the
     de-duplicated table written under ``out_dir/lines``."""
-    tracker = FirstArrivals(os.path.join(out_dir, "seen"), retention_days)
-    sink = BatchLog(os.path.join(out_dir, "lines"))
+    tracker = FirstArrivals(out_dir)
+    sink = BatchLog(os.path.join(out_dir, "lines"), LINE_COLUMNS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         new = tracker.new_lines(batch, batch_id)
@@ -103,19 +94,7 @@ def stream_dedupe_lines(
         tracker.record(new, batch_id)
 
     _run(lines_stream(spark, source, max_files_per_trigger), os.path.join(out_dir, "checkpoint"), handle)
-    return deduped_lines(spark, out_dir)
-
-
-def deduped_lines(spark: SparkSession, out_dir: str) -> DataFrame:
-    rows = sink_rows(spark, os.path.join(out_dir, "lines"))
-    if rows is None:
-        return spark.createDataFrame([], RECEIPT_LINES_SCHEMA)
-    return rows.select(*RECEIPT_LINES_COLUMNS)
-
-
-def sink_rows(spark: SparkSession, path: str) -> DataFrame | None:
-    rows = BatchLog(path).read(spark)
-    return None if rows is None else rows.drop(BATCH_ID)
+    return sink.rows(spark)
 
 
 # ------------------------------------------------------------ late-line alerts
@@ -136,12 +115,12 @@ def late_alerts(new: DataFrame, late_hours: float) -> DataFrame:
 
 def stream_late_line_alerts(
     spark: SparkSession, source: str, out_dir: str, late_hours: float = 24.0,
-    retention_days: int | None = None, max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Append one alert per line whose first arrival is more than
     ``late_hours`` after its sale; returns the alerts table."""
-    tracker = FirstArrivals(os.path.join(out_dir, "seen"), retention_days)
-    sink = BatchLog(os.path.join(out_dir, "alerts"))
+    tracker = FirstArrivals(out_dir)
+    sink = BatchLog(os.path.join(out_dir, "alerts"), ALERT_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         new = tracker.new_lines(batch, batch_id)
@@ -149,14 +128,10 @@ def stream_late_line_alerts(
         tracker.record(new, batch_id)
 
     _run(lines_stream(spark, source, max_files_per_trigger), os.path.join(out_dir, "checkpoint"), handle)
-    rows = sink_rows(spark, os.path.join(out_dir, "alerts"))
-    return spark.createDataFrame([], ALERT_SCHEMA) if rows is None else rows
+    return sink.rows(spark)
 
 
 # ------------------------------------------------------------ upserted totals
-#
-# Additive tables are kept as a log of per-batch partial aggregates; the
-# current table adds them up per key at read time (merge on read).
 
 
 def receipt_partials(new: DataFrame) -> DataFrame:
@@ -168,37 +143,30 @@ def receipt_partials(new: DataFrame) -> DataFrame:
     )
 
 
-def receipt_totals(partials: DataFrame) -> DataFrame:
-    return partials.groupBy("receipt_id", "location").agg(
-        F.sum("lines").alias("lines"),
-        F.sum("units").alias("units"),
-        F.sum("amount").alias("amount"),
-        F.max("last_arrival").alias("last_arrival"),
-    )
-
-
 RECEIPT_TOTALS_SCHEMA = (
     "receipt_id STRING, location STRING, lines BIGINT, units BIGINT, amount BIGINT, last_arrival TIMESTAMP"
 )
 
 
 def stream_receipt_totals(
-    spark: SparkSession, source: str, out_dir: str, retention_days: int | None = None,
+    spark: SparkSession, source: str, out_dir: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Keep per-receipt lines, units, amount and last arrival up to date as
     lines arrive, each line once; returns the current table."""
-    tracker = FirstArrivals(os.path.join(out_dir, "seen"), retention_days)
-    sink = BatchLog(os.path.join(out_dir, "receipt_partials"))
+    tracker = FirstArrivals(out_dir)
+    totals = Totals(
+        os.path.join(out_dir, "receipt_totals"), RECEIPT_TOTALS_SCHEMA, ["receipt_id", "location"],
+        {"lines": F.sum, "units": F.sum, "amount": F.sum, "last_arrival": F.max},
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         new = tracker.new_lines(batch, batch_id)
-        sink.write(receipt_partials(new), batch_id)
+        totals.add(receipt_partials(new), batch_id)
         tracker.record(new, batch_id)
 
     _run(lines_stream(spark, source, max_files_per_trigger), os.path.join(out_dir, "checkpoint"), handle)
-    rows = sink_rows(spark, os.path.join(out_dir, "receipt_partials"))
-    return spark.createDataFrame([], RECEIPT_TOTALS_SCHEMA) if rows is None else receipt_totals(rows)
+    return totals.current(spark)
 
 
 def hourly_partials(new: DataFrame, max_delay_days: int) -> DataFrame:
@@ -221,43 +189,29 @@ HOURLY_SCHEMA = "location STRING, window_start TIMESTAMP, revenue BIGINT, lines
 
 def stream_hourly_revenue_by_location(
     spark: SparkSession, source: str, out_dir: str, max_delay_days: int = 15,
-    retention_days: int | None = None, max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Revenue and lines per location and sale hour from arriving lines, each
     line once at its first arrival; a line arriving more than
     ``max_delay_days`` after its sale hour starts is dropped."""
-    tracker = FirstArrivals(os.path.join(out_dir, "seen"), retention_days)
-    sink = BatchLog(os.path.join(out_dir, "hourly_partials"))
+    tracker = FirstArrivals(out_dir)
+    totals = Totals(
+        os.path.join(out_dir, "hourly_totals"), HOURLY_SCHEMA, ["location", "window_start"],
+        {"revenue": F.sum, "lines": F.sum},
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         new = tracker.new_lines(batch, batch_id)
-        sink.write(hourly_partials(new, max_delay_days), batch_id)
+        totals.add(hourly_partials(new, max_delay_days), batch_id)
         tracker.record(new, batch_id)
 
     _run(lines_stream(spark, source, max_files_per_trigger), os.path.join(out_dir, "checkpoint"), handle)
-    rows = sink_rows(spark, os.path.join(out_dir, "hourly_partials"))
-    if rows is None:
-        return spark.createDataFrame([], HOURLY_SCHEMA)
-    return rows.groupBy("location", "window_start").agg(
-        F.sum("revenue").alias("revenue"), F.sum("lines").alias("lines")
-    )
+    return totals.current(spark)
 
 
 # ------------------------------------------------------------ live timing report
 
 SWEETS_COUNT_SCHEMA = "day INT, hour INT, receipts BIGINT"
-TRIPLE = ["day", "hour", "receipt_id"]
-
-
-def _null_safe_join(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
-    """Semi- or anti-join on (day, hour, receipt_id), null-safe on every key:
-    a null hour is a cell of its own."""
-    a, b = left.alias("a"), right.alias("b")
-    same = None
-    for c in TRIPLE:
-        cond = F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}"))
-        same = cond if same is None else same & cond
-    return a.join(b, same, how).select(*[F.col(f"a.{c}").alias(c) for c in TRIPLE])
 
 
 def stream_sweets_by_day_hour(
@@ -266,30 +220,17 @@ def stream_sweets_by_day_hour(
 ) -> DataFrame:
     """Live receipts-with-sweets per day of month and hour.
 
-    A distinct count is kept exact across batches by recording each new
-    (day, hour, receipt number) once in a batch log; every batch appends the
-    per-cell counts of its new triples, and the current report adds them up.
-    Copies of a line give the same triple, so no line needs to be dropped for
-    lateness."""
-    seen = BatchLog(os.path.join(out_dir, "seen_triples"))
-    counts = BatchLog(os.path.join(out_dir, "count_partials"))
+    Spark keeps each (day, hour, receipt number) once in its streaming state, so a
+    copy of a line changes nothing however late it comes; each batch adds its new
+    ones to the counts."""
+    totals = Totals(
+        os.path.join(out_dir, "receipts"), SWEETS_COUNT_SCHEMA, ["day", "hour"], {"receipts": F.sum}
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        shared_dir(batch.sparkSession)  # checkpoint() below writes to the shared folder
-        triples = rules.filter(batch, SWEETS).select("day", "hour", "receipt_id").distinct()
-        prior = seen.read_before(batch.sparkSession, batch_id)
-        if prior is not None:
-            # Recorded triples are probed against this batch's (the side
-            # adaptive execution can broadcast), then removed from the batch.
-            recorded = _null_safe_join(prior.select(*TRIPLE), triples, "left_semi")
-            triples = _null_safe_join(triples, recorded, "left_anti")
-        triples = triples.checkpoint(eager=True)
-        counts.write(triples.groupBy("day", "hour").agg(F.count(F.lit(1)).alias("receipts")), batch_id)
-        seen.write(triples, batch_id)
-
-    stream = lines_stream(spark, source, max_files_per_trigger)
-    _run(stream, os.path.join(out_dir, "checkpoint"), handle)
-    rows = sink_rows(spark, os.path.join(out_dir, "count_partials"))
-    if rows is None:
-        return spark.createDataFrame([], SWEETS_COUNT_SCHEMA)
-    return rows.groupBy("day", "hour").agg(F.sum("receipts").alias("receipts"))
+        totals.add(batch.groupBy("day", "hour").agg(F.count(F.lit(1)).alias("receipts")), batch_id)
+
+    lines = rules.filter(lines_stream(spark, source, max_files_per_trigger), SWEETS)
+    receipts = lines.select("day", "hour", "receipt_id").dropDuplicates()
+    _run(receipts, os.path.join(out_dir, "checkpoint"), handle)
+    return totals.current(spark)

@@ -119,14 +119,23 @@ def test_lines_arriving_in_batches_with_a_restart(spark, odd):
     assert rows_of(totals) == rows_of(batch_receipt_totals(lines))
 
 
-def test_bounded_retention_still_drops_copies_arriving_within_it(spark, odd):
-    staged = tempfile.mkdtemp(prefix="possum-staged-")
-    source = tempfile.mkdtemp(prefix="possum-source-")
-    for part in split_by_time(os.path.join(odd, "receipt_lines.parquet"), "ingested_at", 3, staged):
-        os.link(part, os.path.join(source, os.path.basename(part)))
-    out = os.path.join(tempfile.mkdtemp(prefix="possum-out-"), "dedupe")
-    got = line_streams.stream_dedupe_lines(spark, source, out, retention_days=400, max_files_per_trigger=1)
-    assert rows_of(got) == rows_of(quality.dedupe_receipt_lines(read_receipt_lines(spark, odd)))
+@pytest.mark.parametrize("name", NAMES)
+def test_a_first_batch_without_results_and_a_restart(spark, odd, name):
+    """The first file yields no output row of any stream; the rest comes after a stop."""
+    table = "pos_feed" if name == "stream_load_feed" else "receipt_lines"
+    tables = tempfile.mkdtemp(prefix="possum-tables-")
+    for other in ("segment_rules", "flavor_rules"):
+        os.link(os.path.join(odd, f"{other}.parquet"), os.path.join(tables, f"{other}.parquet"))
+    source = os.path.join(tables, f"{table}.parquet")
+    os.mkdir(source)
+    rows = pq.read_table(os.path.join(odd, f"{table}.parquet"))
+    pq.write_table(rows.slice(0, 0), os.path.join(source, "a.parquet"))
+    out = tempfile.mkdtemp(prefix="possum-out-")
+    job = getattr(streams, name)
+    assert job(spark, tables, out).count() == 0
+    pq.write_table(rows, os.path.join(source, "b.parquet"))
+    assert rows_of(job(spark, tables, out)) == rows_of(expected(spark, odd, name))
+    assert rows_of(job(spark, tables, out)) == rows_of(expected(spark, odd, name))
 
 
 def test_feed_deliveries_in_batches(spark, odd):
