@@ -1,6 +1,7 @@
 """Command line: run a job over a folder of tables.
 
     spark-submit -m possum reports  TABLES_DIR OUT_DIR     # all 22 reports as TSV folders
+    spark-submit -m possum exports  EXPORTS_DIR TABLES_DIR OUT_DIR   # the same straight from export files
     spark-submit -m possum heatmaps TABLES_DIR OUT_DIR     # the seven hourly heatmap CSV files
     spark-submit -m possum load     TABLES_DIR OUT_DIR     # parse the raw feed (loaded + quarantine)
     spark-submit -m possum query NAME TABLES_DIR OUT_DIR   # any job by name, written as Parquet
@@ -12,7 +13,6 @@ replaced; a folder that holds the input is refused.
 from __future__ import annotations
 
 import argparse
-import os
 import sys
 
 from possum.session import build_session
@@ -35,6 +35,10 @@ def main(argv: list[str] | None = None) -> int:
         p = sub.add_parser(command)
         p.add_argument("tables_dir")
         p.add_argument("out_dir")
+    e = sub.add_parser("exports")
+    e.add_argument("exports_dir")
+    e.add_argument("tables_dir")
+    e.add_argument("out_dir")
     q = sub.add_parser("query")
     q.add_argument("name")
     q.add_argument("tables_dir")
@@ -43,18 +47,20 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = build_session()
     from possum.plans import loading, reports
-    from possum.sources.text import refuse_input_overwrite
+    from possum.sources.text import refuse_overwrite
 
     if args.command == "reports":
         reports.all_reports_batch(spark, args.tables_dir, args.out_dir).show(30, truncate=False)
     elif args.command == "heatmaps":
         for name in reports.HEATMAPS:
-            reports.write_heatmap(spark, args.tables_dir, name, os.path.join(args.out_dir, name))
+            reports.run_heatmap(spark, args.tables_dir, name, args.out_dir)
+    elif args.command == "exports":
+        reports.reports_from_exports(spark, args.exports_dir, args.tables_dir, args.out_dir)
     elif args.command == "load":
         loading.load_pos_feed(spark, args.tables_dir, args.out_dir)
     else:
         df = _find_job(args.name)(spark, args.tables_dir)
-        refuse_input_overwrite(df, args.out_dir)
+        refuse_overwrite(spark, args.out_dir, args.tables_dir)
         df.write.mode("overwrite").parquet(args.out_dir)
     spark.stop()
     return 0

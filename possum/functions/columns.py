@@ -15,8 +15,9 @@ def amount() -> Column:
 
 
 def sales_date_text() -> Column:
-    """Sale date as zero-padded text ``YYYY/MM/DD``."""
-    return F.format_string("%04d/%02d/%02d", "year", "month", "day")
+    """Sale date as zero-padded text ``YYYY/MM/DD``; null if a part is missing."""
+    known = F.col("year").isNotNull() & F.col("month").isNotNull() & F.col("day").isNotNull()
+    return F.when(known, F.format_string("%04d/%02d/%02d", "year", "month", "day"))
 
 
 def sale_date() -> Column:

@@ -23,6 +23,7 @@ from possum.schema import NUMBER_COLUMNS, SALE_COLUMNS, SALE_FIELDS
 HEADER_PREFIX = "location,receipt_id,"
 FIELD_COUNT = len(SALE_FIELDS)
 FEED_KEY = ["file_name", "line_no"]
+LINE_KEY = ["source_file", "source_line"]
 
 # One pattern for a whole 20-field line: number fields are empty or ASCII
 # digits with an optional leading minus, text fields anything but a comma.
@@ -58,9 +59,12 @@ def latest_deliveries(feed: DataFrame) -> DataFrame:
 def classify_lines(feed: DataFrame) -> DataFrame:
     """Latest-delivery lines with the cleaned text, their fields and a status
     ('blank', 'header', 'loaded' or 'quarantined') and reason."""
-    lines = latest_deliveries(feed).select(
-        *FEED_KEY, "received_at", cleaned_line().alias("line")
-    )
+    return classify_text(latest_deliveries(feed).select(*FEED_KEY, "received_at", "line"))
+
+
+def classify_text(lines: DataFrame) -> DataFrame:
+    """``lines`` with ``line`` cleaned, and the columns fields, status and reason."""
+    lines = lines.withColumn("line", cleaned_line())
     # Spark pushes a later filter on ``status`` below this projection and
     # repeats these expressions there, so each is a plain string function:
     # the comma count (a translate), then one whole-line pattern.
@@ -140,20 +144,29 @@ def feed_load_audit(feed: DataFrame) -> DataFrame:
     )
 
 
-def merge_feed_into_lines(lines: DataFrame, loaded: DataFrame) -> DataFrame:
-    """Upsert loaded feed lines into receipt lines keyed by (source_file,
-    source_line): an existing key keeps the sale columns of its latest row
-    (ties: smallest line_id); a new key takes the feed line."""
+def one_row_per_key(lines: DataFrame) -> DataFrame:
+    """The sale columns per (source_file, source_line): those of the row that arrived last
+    (ties: smallest line_id). A table without arrival times has each key once."""
+    if "ingested_at" not in lines.columns:
+        return lines.select(*LINE_KEY, *SALE_COLUMNS)
     order = F.struct(F.col("ingested_at"), -F.col("line_id"))
-    existing = (
-        lines.groupBy("source_file", "source_line")
-        .agg(F.max_by(F.struct(*SALE_COLUMNS), order).alias("_row"))
-        .select("source_file", "source_line", "_row.*")
-    )
-    incoming = loaded.select(
+    latest = lines.groupBy(*LINE_KEY).agg(F.max_by(F.struct(*SALE_COLUMNS), order).alias("_row"))
+    return latest.select(*LINE_KEY, "_row.*")
+
+
+def keyed_by_source(loaded: DataFrame) -> DataFrame:
+    """Loaded feed lines with the key of receipt lines."""
+    return loaded.select(
         F.col("file_name").alias("source_file"), F.col("line_no").alias("source_line"), *SALE_COLUMNS
     )
-    new = incoming.join(existing.select("source_file", "source_line"), ["source_file", "source_line"], "left_anti")
+
+
+def merge_feed_into_lines(lines: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Upsert loaded feed lines into receipt lines keyed by (source_file,
+    source_line): an existing key keeps its sale columns, a new key takes the
+    feed line. ``lines`` may be the result of an earlier merge."""
+    existing = one_row_per_key(lines)
+    new = keyed_by_source(loaded).join(existing.select(*LINE_KEY), LINE_KEY, "left_anti")
     return existing.unionByName(new)
 
 

@@ -25,7 +25,6 @@ def write_pos_csv(df: DataFrame, path: str) -> None:
     """Write the 20 sale columns as store export text: comma-separated, no
     quoting, an empty field for a null."""
     fields = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in SALE_COLUMNS]
-    text.refuse_input_overwrite(df, path)
     df.select(F.concat_ws(",", *fields).alias("value")).write.mode("overwrite").option("lineSep", "\n").text(path)
 
 

@@ -1,11 +1,10 @@
 """The 22 sales reports and their heatmaps as jobs over a folder of tables.
 
-Each ``name(spark, tables_dir)`` reads ``receipt_lines`` (and the rules
-tables) with their fixed schema and returns the report as a DataFrame.
-``run_report`` writes one report as a tab-separated folder, and
-``all_reports_batch`` runs all 22 on one input and writes each to its own
-folder, handing the payments and the sweets receipt ids to the two follow-up
-reports through files, as the report chain is defined.
+Each ``name(spark, tables_dir, out_dir)`` computes one report, writes it as the
+tab-separated folder ``out_dir/name`` and returns it. The average payment report
+reads the payments folder, and the drink report the folder of sweets receipt ids,
+as written by the report before. ``all_reports_batch`` writes all 22 from shared
+scans. The reports run on the table ``receipt_lines`` or straight on export text.
 """
 
 from __future__ import annotations
@@ -13,23 +12,23 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from possum.functions.segments import FlavorRules, SegmentRules
-from possum.operators import baskets, reshape, sales, spend, timing
+from possum.operators import baskets, feed, reshape, sales, spend, timing
 from possum.session import run_dir, shared_dir
 from possum.sources.tables import (
     read_flavor_rules,
     read_receipt_lines,
     read_segment_rules,
-    table_path,
 )
 from possum.sources.text import (
     read_lines,
     read_result_tsv,
-    refuse_input_overwrite,
+    refuse_overwrite,
     write_heatmap_csv,
     write_lines,
     write_result_tsv,
@@ -47,11 +46,12 @@ class ReportInputs:
     rules: SegmentRules
 
     @classmethod
-    def load(cls, spark: SparkSession, tables_dir: str) -> "ReportInputs":
+    def load(cls, spark: SparkSession, tables_dir: str, lines: DataFrame | None = None) -> "ReportInputs":
+        """``lines`` take the place of the table ``receipt_lines``."""
         return cls(
             spark,
             tables_dir,
-            read_receipt_lines(spark, tables_dir),
+            read_receipt_lines(spark, tables_dir) if lines is None else lines,
             SegmentRules.from_frame(read_segment_rules(spark, tables_dir)),
         )
 
@@ -99,6 +99,8 @@ HEATMAPS: dict[str, tuple[str, str]] = {
     "child_goods_day_hour_heatmap": ("child_goods_by_day_hour", "day"),
 }
 
+# Report -> the earlier report whose folder it reads.
+HAND_OVERS = {"avg_payment_by_sex": "receipt_payments", "drinks_with_sweets": "sweets_receipt_ids"}
 PAYMENTS_SCHEMA = "sex STRING, payment BIGINT"
 
 
@@ -113,22 +115,65 @@ def heatmap(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reshape.hourly_heatmap(report(spark, tables_dir, source), row_key)
 
 
-def run_report(spark: SparkSession, tables_dir: str, name: str, out_path: str) -> DataFrame:
-    """Compute one report and write it as a tab-separated folder (the sweets
-    receipt ids one per line), replacing earlier output."""
-    df = report(spark, tables_dir, name)
-    if name == "sweets_receipt_ids":
-        write_lines(df, out_path)
+def save_report(df: DataFrame, name: str, out_dir: str) -> None:
+    """Write a report to ``out_dir/name``, replacing earlier output: tab-separated,
+    the sweets receipt ids one per line."""
+    write = write_lines if name == "sweets_receipt_ids" else write_result_tsv
+    write(df, os.path.join(out_dir, name))
+
+
+def follow_up(inputs: ReportInputs, name: str, out_dir: str) -> DataFrame:
+    """One of the two reports that read an earlier report's folder in ``out_dir``."""
+    path = os.path.join(out_dir, HAND_OVERS[name])
+    if name == "avg_payment_by_sex":
+        return sales.avg_payment_by_sex(read_result_tsv(inputs.spark, path, PAYMENTS_SCHEMA))
+    ids = read_lines(inputs.spark, path, "receipt_id")
+    drinks = baskets.drinks_with_sweets(inputs.lines, inputs.rules, ids)
+    return reshape.sort_result(drinks, "category_group")
+
+
+def run_report(spark: SparkSession, tables_dir: str, name: str, out_dir: str | None = None) -> DataFrame:
+    """Compute one report, write it to ``out_dir/name`` (by default in a new
+    folder), replacing earlier output, and return it. A report that follows up on
+    another one writes that one first."""
+    out_dir = out_dir or run_dir(spark, "reports")
+    refuse_overwrite(spark, out_dir, tables_dir)
+    shared_dir(spark)  # checkpoint() below writes to the shared folder
+    if name in HAND_OVERS:
+        run_report(spark, tables_dir, HAND_OVERS[name], out_dir)
+        result = follow_up(ReportInputs.load(spark, tables_dir), name, out_dir)
     else:
-        write_result_tsv(df, out_path)
-    return df
+        result = report(spark, tables_dir, name)
+    result = result.checkpoint()
+    save_report(result, name, out_dir)
+    return result
 
 
-def write_heatmap(spark: SparkSession, tables_dir: str, name: str, out_path: str) -> DataFrame:
-    """Compute one heatmap and write it as a single ordered CSV file."""
-    df = heatmap(spark, tables_dir, name)
-    write_heatmap_csv(df, HEATMAPS[name][1], out_path)
-    return df
+def run_heatmap(spark: SparkSession, tables_dir: str, name: str, out_dir: str | None = None) -> DataFrame:
+    """Compute one heatmap, write it to ``out_dir/name`` as a single ordered CSV
+    file, and return it."""
+    out_dir = out_dir or run_dir(spark, "heatmaps")
+    refuse_overwrite(spark, out_dir, tables_dir)
+    shared_dir(spark)  # checkpoint() below writes to the shared folder
+    result = heatmap(spark, tables_dir, name).checkpoint()
+    write_heatmap_csv(result, HEATMAPS[name][1], os.path.join(out_dir, name))
+    return result
+
+
+def heatmaps_from_saved_reports(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Save the seven hourly reports, then draw all heatmaps from the saved
+    folders alone: one CSV file each, and together one row per report and key."""
+    out_dir = out_dir or run_dir(spark, "heatmaps")
+    drawn = []
+    for name, (source, row_key) in HEATMAPS.items():
+        run_report(spark, tables_dir, source, out_dir)
+        saved = read_result_tsv(spark, os.path.join(out_dir, source), f"{row_key} INT, hour INT, receipts BIGINT")
+        heat = reshape.hourly_heatmap(saved.where("hour BETWEEN 0 AND 23"), row_key)
+        write_heatmap_csv(heat, row_key, os.path.join(out_dir, name))
+        drawn.append(heat.withColumnRenamed(row_key, "row_key").select(F.lit(source).alias("report"), "*"))
+    return reduce(DataFrame.unionByName, drawn)
 
 
 def all_reports_batch(
@@ -144,56 +189,69 @@ def all_reports_batch(
     Returns one row per report with the number of rows it wrote.
     """
     out_dir = out_dir or run_dir(spark, "reports")
-    inputs = ReportInputs.load(spark, tables_dir)
-    refuse_input_overwrite(inputs.lines, out_dir)
-    for name in ("segment_rules", "flavor_rules"):
-        if os.path.abspath(table_path(tables_dir, name)).startswith(os.path.abspath(out_dir) + os.sep):
-            raise ValueError(f"refusing to write {out_dir}: it holds input {name}")
-
-    # Scan sharing: the eleven timing reports and the three per-receipt sweets
-    # reports each come from one narrow table, checkpointed to the shared
-    # folder (which also cuts the lineage back to the line table).
+    refuse_overwrite(spark, out_dir, tables_dir)
+    counts = write_all_reports(ReportInputs.load(spark, tables_dir), out_dir)
+    return spark.createDataFrame(list(counts.items()), "report STRING, rows BIGINT")
+
+
+def write_all_reports(inputs: ReportInputs, out_dir: str) -> dict[str, int]:
+    """Write each report to its folder in ``out_dir``; the rows of each.
+
+    The eleven timing reports and the three per-receipt sweets reports each come
+    from one narrow table, checkpointed to the shared folder."""
+    spark = inputs.spark
     shared_dir(spark)
     base = timing.timing_base(inputs.lines, inputs.rules).checkpoint(eager=True)
     per_receipt = spend.receipt_reports_from_measures(
         spend.sweets_receipt_measures(inputs.lines, inputs.rules).checkpoint(eager=True)
     )
-
-    counts: list[tuple[str, int]] = []
-    failures: dict[str, Exception] = {}
+    counts: dict[str, int] = {}
+    failures: dict[str, Exception | str] = {}
     for name, compute in REPORTS.items():
-        path = os.path.join(out_dir, name)
         try:
+            if HAND_OVERS.get(name) in failures:
+                failures[name] = f"{HAND_OVERS[name]} failed"
+                continue
             if name in timing.TIMING_REPORTS:
                 df = timing.timing_report_from_base(base, name)
             elif name in per_receipt:
                 df = per_receipt[name]
-            elif name == "avg_payment_by_sex":
-                payments = read_result_tsv(
-                    spark, os.path.join(out_dir, "receipt_payments"), PAYMENTS_SCHEMA
-                )
-                df = sales.avg_payment_by_sex(payments)
-            elif name == "drinks_with_sweets":
-                ids = read_lines(spark, os.path.join(out_dir, "sweets_receipt_ids"), "receipt_id")
-                df = reshape.sort_result(
-                    baskets.drinks_with_sweets(inputs.lines, inputs.rules, ids), "category_group"
-                )
+            elif name in HAND_OVERS:
+                df = follow_up(inputs, name, out_dir)
             else:
                 df = compute(inputs)
-            if name == "sweets_receipt_ids":
-                write_lines(df, path)
-            else:
-                write_result_tsv(df, path)
+            save_report(df, name, out_dir)
             # Counted from the written folder: one line per row. (An observed
             # metric would leave the session unable to ship fitted ML models
             # to tasks afterwards.)
-            counts.append((name, spark.read.text(path).count()))
+            counts[name] = read_lines(spark, os.path.join(out_dir, name), "line").count()
         except Exception as error:  # every report is attempted before failing
             failures[name] = error
     if failures:
         detail = "; ".join(f"{k}: {v}" for k, v in failures.items())
         raise RuntimeError(f"{len(failures)} report(s) failed: {detail}")
-    return spark.createDataFrame(counts, "report STRING, rows BIGINT")
+    return counts
+
+
+def reports_from_exports(
+    spark: SparkSession, exports_dir: str, tables_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Run all 22 reports on the export files in ``exports_dir``, with the rules
+    of ``tables_dir``. Malformed lines go to ``out_dir/quarantine`` with a reason.
+    Returns the written text: ``report`` and ``line``."""
+    out_dir = out_dir or run_dir(spark, "reports")
+    refuse_overwrite(spark, out_dir, exports_dir, tables_dir)
+    shared_dir(spark)  # checkpoint() below writes to the shared folder
+    parsed = feed.classify_text(read_lines(spark, exports_dir, "line")).checkpoint()
+    bad = parsed.where("status = 'quarantined'").select("line", "reason")
+    bad.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
+    good = parsed.where("status = 'loaded'").select(*feed.typed_fields())
+    counts = write_all_reports(ReportInputs.load(spark, tables_dir, good), out_dir)
+    texts = [
+        read_lines(spark, os.path.join(out_dir, name), "line").select(F.lit(name).alias("report"), "line")
+        for name in counts
+    ]
+    return reduce(DataFrame.unionByName, texts)
 
 
 PURPOSES = {
@@ -229,22 +287,21 @@ PURPOSES = {
 }
 
 
-def _report_job(name: str) -> Callable[[SparkSession, str], DataFrame]:
-    def job(spark: SparkSession, tables_dir: str) -> DataFrame:
-        return report(spark, tables_dir, name)
+def _job(name: str, run: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    def job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+        return run(spark, tables_dir, name, out_dir)
 
     job.__name__ = job.__qualname__ = name
     job.__doc__ = PURPOSES[name]
     return job
 
 
-def _heatmap_job(name: str) -> Callable[[SparkSession, str], DataFrame]:
-    def job(spark: SparkSession, tables_dir: str) -> DataFrame:
-        return heatmap(spark, tables_dir, name)
+def _report_job(name: str) -> Callable[..., DataFrame]:
+    return _job(name, run_report)
 
-    job.__name__ = job.__qualname__ = name
-    job.__doc__ = PURPOSES[name]
-    return job
+
+def _heatmap_job(name: str) -> Callable[..., DataFrame]:
+    return _job(name, run_heatmap)
 
 
 sweets_by_day_hour = _report_job("sweets_by_day_hour")

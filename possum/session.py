@@ -6,7 +6,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -41,6 +41,12 @@ def shared_dir(spark: SparkSession) -> str:
     return str(path).rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared folder while it is in use."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def run_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared folder for one run of one job."""
     return os.path.join(shared_dir(spark), purpose, uuid.uuid4().hex)

@@ -2,9 +2,7 @@
 
 Export files are 20 comma-separated fields with no quoting; results are
 written as folders of tab-separated part files without a header, keys first
-and the measure last, the way the reports hand data to one another. Writers
-refuse a target that holds any file the result is computed from, since an
-overwrite would delete the input before reading it.
+and the measure last, the way the reports hand data to one another.
 """
 
 from __future__ import annotations
@@ -90,34 +88,31 @@ def _qualified(spark: SparkSession, path: str) -> str:
     return str(fs.makeQualified(hadoop_path).toString()).rstrip("/")
 
 
-def refuse_input_overwrite(df: DataFrame, path: str) -> None:
-    """Raise when ``path`` is, or contains, a file that ``df`` reads."""
-    spark = df.sparkSession
-    target = _qualified(spark, path)
-    for source in df.inputFiles():
-        qualified = _qualified(spark, source)
-        if qualified == target or qualified.startswith(target + "/"):
-            raise ValueError(f"refusing to write {path}: it holds input file {source}")
+def refuse_overwrite(spark: SparkSession, target: str, *sources: str) -> None:
+    """Raise when ``target`` is or holds one of the ``sources``: replacing it
+    would delete the input before it is read."""
+    out = _qualified(spark, target)
+    for source in sources:
+        if f"{_qualified(spark, source)}/".startswith(f"{out}/"):
+            raise ValueError(f"refusing to write {target}: it holds the input {source}")
 
 
 def write_result_tsv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write keys then measures, tab-separated, without header, replacing
     earlier output at ``path``. Text is written unchanged; a null is an
     empty field."""
-    refuse_input_overwrite(df, path)
     df.write.mode(mode).options(**_TSV_WRITE).csv(path)
 
 
 def write_lines(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a one-column text result one value per line (an empty value is
     an empty line), replacing earlier output."""
-    refuse_input_overwrite(df, path)
     df.write.mode(mode).text(path)
 
 
 def read_lines(spark: SparkSession, path: str, column: str) -> DataFrame:
     """Read a folder written by ``write_lines`` back as one string column."""
-    return spark.read.text(path).withColumnRenamed("value", column)
+    return spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", column)
 
 
 def write_heatmap_csv(df: DataFrame, row_key: str, path: str, mode: str = "overwrite") -> None:
@@ -126,7 +121,6 @@ def write_heatmap_csv(df: DataFrame, row_key: str, path: str, mode: str = "overw
 
     A heatmap has one row per calendar key (a few dozen at most), so it is
     gathered into one partition to make a single ordered file."""
-    refuse_input_overwrite(df, path)
     (
         df.coalesce(1)
         .sortWithinPartitions(F.col(row_key).asc_nulls_last())

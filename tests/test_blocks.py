@@ -71,16 +71,12 @@ def test_heatmap_file_is_ordered_and_has_no_key(spark, sf001):
         assert line == ",".join(str(row[str(h)]) for h in range(24))
 
 
-def test_writers_refuse_to_overwrite_their_input(spark, sf001):
+def test_a_target_that_holds_the_input_is_refused(spark):
     folder = tempfile.mkdtemp(prefix="possum-guard-")
-    src = os.path.join(folder, "src")
-    spark.read.parquet(f"{sf001}/segment_rules.parquet").write.parquet(src)
-    df = spark.read.parquet(src)
-    with pytest.raises(ValueError):
-        text.write_result_tsv(df, src)
-    with pytest.raises(ValueError):
-        text.write_result_tsv(df, folder)
-    assert spark.read.parquet(src).count() == df.count()
+    for target in (folder, os.path.join(folder, "in"), f"file://{folder}/"):
+        with pytest.raises(ValueError):
+            text.refuse_overwrite(spark, target, os.path.join(folder, "in"))
+    text.refuse_overwrite(spark, os.path.join(folder, "in-2"), os.path.join(folder, "in"))
 
 
 def test_result_writer_keeps_text_exactly(spark):

@@ -3,9 +3,12 @@ against DuckDB SQL, the accounting laws, and re-runs that add nothing."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,27 +60,44 @@ def test_reloading_the_same_feed_adds_nothing(spark, odd):
     assert len(first) == len(set((r[0], r[1]) for r in first))
 
 
-def test_merge_is_idempotent_on_its_own_output(spark, odd):
+def feed_folder(rows: list[tuple]) -> str:
+    """A folder of tables with one feed of the given (file, line number, line, day) rows."""
+    folder = tempfile.mkdtemp(prefix="possum-feed-")
+    names = ["file_name", "line_no", "line", "received_at"]
+    columns = [list(c) for c in zip(*rows)]
+    columns[3] = pa.array([dt.datetime(2015, 7, day) for day in columns[3]], pa.timestamp("us", tz="UTC"))
+    pq.write_table(pa.table(dict(zip(names, columns))), os.path.join(folder, "pos_feed.parquet"))
+    return folder
+
+
+def test_feeds_of_one_month_add_up_and_the_latest_delivery_wins(spark):
+    # Made-up export lines for the test.
+    good = "office,R1,2015,6,1,1,0,8,5,0,1,3,name,49,120,2,240,M1,061001,cat"
+    first = feed_folder([("pos_20150601_a.csv", 1, good, 1), ("pos_20150602_a.csv", 1, "cut,short", 1)])
+    second = feed_folder([("pos_20150603_a.csv", 1, good, 2)])
+    mended = feed_folder([("pos_20150602_a.csv", 1, good, 3)])
+    out = tempfile.mkdtemp(prefix="possum-load-")
+    key = ("file_name", "line_no")
+    quarantine = os.path.join(out, "quarantine")
+    assert loading.load_pos_feed(spark, first, out).count() == 1
+    assert spark.read.parquet(quarantine).count() == 1
+    assert loading.load_pos_feed(spark, second, out).count() == 2
+    assert spark.read.parquet(quarantine).count() == 1
+    loaded = rows_of(loading.load_pos_feed(spark, mended, out).select(*key))
+    assert [r[0] for r in loaded] == [f"pos_2015060{i}_a.csv" for i in (1, 2, 3)]
+    assert spark.read.parquet(quarantine).count() == 0
+    # An old delivery that comes again changes nothing.
+    assert rows_of(loading.load_pos_feed(spark, first, out).select(*key)) == loaded
+
+
+def test_merge_adds_nothing_when_it_runs_again(spark, odd):
     out = tempfile.mkdtemp(prefix="possum-merge-")
-    merged = loading.merge_feed_into_lines(spark, odd, out)
-    lines = spark.read.parquet(os.path.join(odd, "receipt_lines.parquet"))
-    loaded = feed.load_pos_feed(read_pos_feed(spark, odd))
-    keys = lines.select("source_file", "source_line").distinct().count()
-    new_keys = (
-        loaded.select(F.col("file_name").alias("source_file"), F.col("line_no").alias("source_line"))
-        .distinct()
-        .join(lines.select("source_file", "source_line"), ["source_file", "source_line"], "left_anti")
-        .count()
-    )
-    assert merged.count() == keys + new_keys
-    # Feed the merged table back in as receipt lines: nothing changes.
-    as_lines = merged.select(
-        F.lit(0).cast("long").alias("line_id"),
-        "*",
-        F.lit("2020-01-01 00:00:00").cast("timestamp").alias("ingested_at"),
-    )
-    again = feed.merge_feed_into_lines(as_lines, loaded)
-    assert rows_of(again) == rows_of(merged)
+    merged = rows_of(loading.merge_feed_into_lines(spark, odd, out))
+    assert rows_of(loading.merge_feed_into_lines(spark, odd, out)) == merged
+    table = spark.read.parquet(os.path.join(out, "merged"))
+    again = feed.merge_feed_into_lines(table, feed.load_pos_feed(read_pos_feed(spark, odd)))
+    assert rows_of(again) == merged
+    assert len({r[:2] for r in merged}) == len(merged)
 
 
 def test_line_cleaning_removes_one_mark_and_one_carriage_return(spark):
