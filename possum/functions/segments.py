@@ -8,8 +8,8 @@ matches, so a repeated rule changes nothing:
 * ``contains``: ``category_code`` contains the pattern anywhere,
 * ``category_name``: ``category_name`` equals the pattern exactly.
 
-The rules are a small configuration table. They are read once on the driver
-(after checking their size) and turned into ORed ``startswith`` / ``contains``
+The rules are a small, fixed configuration table. They are read once on the driver
+and turned into ORed ``startswith`` / ``contains``
 / ``=`` expressions, which stay inside whole-stage code generation and reach
 the Parquet reader as pushed ``StringStartsWith`` filters.
 """
@@ -23,10 +23,6 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rules tables are configuration, not data. Above this many rules they are
-# refused rather than inlined into every task's expression.
-MAX_INLINE_RULES = 10_000
-
 SWEETS = "sweets"
 CHILD_GOODS = "child_goods"
 DRINKS = "drinks"
@@ -36,13 +32,6 @@ ONIGIRI = "onigiri"
 MATCH_KINDS = ("prefix", "contains", "category_name")
 
 
-def _collect_bounded(df: DataFrame, what: str) -> list:
-    rows = df.limit(MAX_INLINE_RULES + 1).collect()
-    if len(rows) > MAX_INLINE_RULES:
-        raise ValueError(f"{what} holds more than {MAX_INLINE_RULES} rules")
-    return rows
-
-
 @dataclass(frozen=True)
 class SegmentRules:
     """The distinct (segment, match_kind, pattern) rules, in a stable order."""
@@ -51,7 +40,7 @@ class SegmentRules:
 
     @classmethod
     def from_frame(cls, rules: DataFrame) -> "SegmentRules":
-        rows = _collect_bounded(rules.select("segment", "match_kind", "pattern"), "segment_rules")
+        rows = rules.select("segment", "match_kind", "pattern").collect()
         found = sorted({(r.segment, r.match_kind, r.pattern) for r in rows})
         for segment, kind, _ in found:
             if kind not in MATCH_KINDS:
@@ -159,7 +148,7 @@ class FlavorRules:
 
     @classmethod
     def from_frame(cls, rules: DataFrame) -> "FlavorRules":
-        rows = _collect_bounded(rules.select("priority", "pattern", "flavor"), "flavor_rules")
+        rows = rules.select("priority", "pattern", "flavor").collect()
         return cls(tuple(sorted((r.priority, r.pattern, r.flavor) for r in rows)))
 
     def flavor(self, name: Column | None = None) -> Column:

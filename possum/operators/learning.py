@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from possum.functions.columns import amount, category_group, first_arrivals, sale_date
 from possum.functions.segments import SWEETS, SegmentRules
+from possum.session import checkpointed
 
 RECEIPT = ["receipt_id", "location"]
 
@@ -86,7 +87,7 @@ def buyer_sex_pipeline(seed: int = 42) -> Pipeline:
 
 def train_buyer_sex_classifier(lines: DataFrame, seed: int = 42):
     """Fit the classifier on training receipts; returns (model, features)."""
-    features = receipt_basket_features(lines).where(F.col("label_sex").isNotNull()).cache()
+    features = checkpointed(receipt_basket_features(lines).where(F.col("label_sex").isNotNull()))
     model = buyer_sex_pipeline(seed).fit(features.where(is_train_receipt()))
     return model, features
 
@@ -140,7 +141,7 @@ def propensity_pipeline() -> Pipeline:
 
 
 def train_sweets_propensity(lines: DataFrame, rules: SegmentRules):
-    features = receipt_profile_features(lines, rules).cache()
+    features = checkpointed(receipt_profile_features(lines, rules))
     model = propensity_pipeline().fit(features.where(is_train_receipt()))
     return model, features
 
@@ -175,7 +176,7 @@ def basket_mix_features(lines: DataFrame) -> DataFrame:
 def basket_clusters(lines: DataFrame, k: int = 6, seed: int = 42) -> tuple:
     """K-means basket types over category mix and time of day; returns
     (model, assignments, profiles)."""
-    features = basket_mix_features(lines).cache()
+    features = checkpointed(basket_mix_features(lines))
     pipeline = Pipeline(
         stages=[
             CountVectorizer(inputCol="groups", outputCol="group_counts", binary=True),
@@ -217,48 +218,39 @@ def location_daily_history(lines: DataFrame) -> DataFrame:
     ).where(F.col("sale_date").isNotNull())
 
 
-def daily_revenue_forecast(lines: DataFrame, horizon_days: int = 28, history_weeks: int = 8) -> DataFrame:
-    """Each location's daily revenue for the ``horizon_days`` after its last
-    sales day: the mean of the same weekday over the last ``history_weeks``
-    weeks, scaled by the ratio of the last four weeks to the four before
-    (a damped trend), with an interval of plus or minus two standard
-    deviations of those weekday values."""
+def daily_revenue_forecast(lines: DataFrame, horizon_days: int = 28, half_life_days: int = 28) -> DataFrame:
+    """Each location's daily revenue for the ``horizon_days`` after its last sales day,
+    from its whole history.
+
+    The forecast is the weighted mean of the same weekday, where a day counts half as
+    much as one ``half_life_days`` later, with an interval of two weighted standard
+    deviations. A weekday without sales takes the location's mean over all days."""
     history = location_daily_history(lines)
     last = history.groupBy("location").agg(F.max("sale_date").alias("last_date"))
-    recent = history.join(last, "location").where(
-        F.col("sale_date") > F.date_sub("last_date", 7 * history_weeks)
-    )
-    weekday = recent.groupBy("location", F.dayofweek("sale_date").alias("dow")).agg(
-        F.avg("revenue").alias("level"), F.stddev_pop("revenue").alias("spread")
-    )
-    trend = recent.groupBy("location").agg(
-        (
-            F.sum(F.when(F.col("sale_date") > F.date_sub("last_date", 28), F.col("revenue")))
-            / F.nullif(F.sum(F.when(
-                (F.col("sale_date") <= F.date_sub("last_date", 28))
-                & (F.col("sale_date") > F.date_sub("last_date", 56)), F.col("revenue"))), F.lit(0))
-        ).alias("ratio")
+    age = F.date_diff("last_date", "sale_date")
+    weighted = history.join(last, "location").withColumn("weight", F.pow(F.lit(0.5), age / half_life_days))
+    weighted = weighted.withColumn("dow", F.dayofweek("sale_date"))
+
+    def level(*keys: str) -> DataFrame:
+        weight = F.sum("weight")
+        mean = F.sum(F.col("weight") * F.col("revenue")) / weight
+        square = F.sum(F.col("weight") * F.col("revenue") * F.col("revenue").cast("double")) / weight
+        return weighted.groupBy(*keys).agg(
+            mean.alias("level"), F.sqrt(F.greatest(square - mean * mean, F.lit(0.0))).alias("spread")
+        )
+
+    overall = level("location").select("location", F.struct("level", "spread").alias("overall"))
+    weekday = level("location", "dow").select("location", "dow", F.struct("level", "spread").alias("weekday"))
+    days = F.sequence(F.date_add("last_date", 1), F.date_add("last_date", horizon_days))
+    future = last.select("location", F.explode(days).alias("forecast_date")).withColumn(
+        "dow", F.dayofweek("forecast_date")
     )
-    # greatest/least skip nulls, so an unknown ratio is handled explicitly.
-    damped = F.when(
-        F.col("ratio") > 0, F.least(F.greatest(F.sqrt("ratio"), F.lit(0.8)), F.lit(1.25))
-    ).otherwise(F.lit(1.0))
-    future = last.select(
+    known = future.join(weekday, ["location", "dow"], "left").join(overall, "location")
+    used = F.coalesce("weekday", "overall")
+    return known.select(
         "location",
-        F.explode(F.sequence(F.date_add("last_date", 1), F.date_add("last_date", horizon_days))).alias(
-            "forecast_date"
-        ),
-    )
-    point = F.col("level") * F.col("trend")
-    return (
-        future.withColumn("dow", F.dayofweek("forecast_date"))
-        .join(weekday, ["location", "dow"], "left")
-        .join(trend.select("location", damped.alias("trend")), "location", "left")
-        .select(
-            "location",
-            "forecast_date",
-            point.alias("forecast_revenue"),
-            F.greatest(point - 2 * F.col("spread"), F.lit(0.0)).alias("lower"),
-            (point + 2 * F.col("spread")).alias("upper"),
-        )
+        "forecast_date",
+        used["level"].alias("forecast_revenue"),
+        F.greatest(used["level"] - 2 * used["spread"], F.lit(0.0)).alias("lower"),
+        (used["level"] + 2 * used["spread"]).alias("upper"),
     )

@@ -14,22 +14,22 @@ from pyspark.sql import functions as F
 
 from possum.functions.columns import first_arrivals
 from possum.operators.baskets import basket_groups
+from possum.session import checkpointed
 
 
-def _min_support(baskets: int, share: float, min_count: int = 1) -> float:
+def _min_support(baskets: int, share: float) -> float:
     """FP-growth support giving exactly the integer threshold
-    max(ceil(share * baskets), min_count), free of floating-point rounding at
-    the boundary."""
-    needed = max(min_count, 1, -(-round(share * 1_000_000) * baskets // 1_000_000))
+    ceil(share * baskets), free of floating-point rounding at the boundary."""
+    needed = max(1, -(-round(share * 1_000_000) * baskets // 1_000_000))
     return (needed - 0.5) / baskets
 
 
-def _fit(baskets: DataFrame, share: float, confidence: float, min_count: int = 1):
+def _fit(baskets: DataFrame, share: float, confidence: float):
     n = baskets.count()
     if n == 0:
         return None, 0
     model = FPGrowth(
-        itemsCol="items", minSupport=_min_support(n, share, min_count), minConfidence=confidence
+        itemsCol="items", minSupport=_min_support(n, share), minConfidence=confidence
     ).fit(baskets)
     return model, n
 
@@ -37,7 +37,7 @@ def _fit(baskets: DataFrame, share: float, confidence: float, min_count: int = 1
 def frequent_category_sets(lines: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Every set of category groups contained in the baskets of at least
     ``min_share`` of all receipts, with its receipt count and support."""
-    baskets = basket_groups(lines).select("items").cache()
+    baskets = checkpointed(basket_groups(lines).select("items"))
     model, n = _fit(baskets, min_share, 1.0)
     if model is None:
         return baskets.sparkSession.createDataFrame([], "items ARRAY<STRING>, size INT, receipts BIGINT, support DOUBLE")
@@ -55,7 +55,7 @@ def category_association_rules(
 ) -> DataFrame:
     """Rules "baskets with these groups also hold that group" whose full set is
     frequent and whose confidence reaches ``min_confidence``."""
-    baskets = basket_groups(lines).select("items").cache()
+    baskets = checkpointed(basket_groups(lines).select("items"))
     model, _ = _fit(baskets, min_share, min_confidence)
     if model is None:
         return baskets.sparkSession.createDataFrame(
@@ -81,33 +81,35 @@ def product_baskets(lines: DataFrame) -> DataFrame:
     )
 
 
-def product_recommendations(
-    lines: DataFrame,
-    min_share: float = 0.001,
-    min_confidence: float = 0.05,
-    per_product: int = 5,
-    min_receipts: int = 10,
-) -> DataFrame:
-    """Products to suggest for a basket: for each product set bought together
-    on at least ``min_share`` of receipts (and at least ``min_receipts``
-    receipts, so a small input does not turn every combination seen once into
-    a pattern), the products most often bought with it (confidence, then
-    lift), up to ``per_product`` suggestions each."""
-    baskets = product_baskets(lines).select("items").cache()
-    model, _ = _fit(baskets, min_share, min_confidence, min_receipts)
-    if model is None:
-        return baskets.sparkSession.createDataFrame(
-            [], "antecedent ARRAY<STRING>, consequent STRING, support DOUBLE, confidence DOUBLE, "
-            "lift DOUBLE, rank INT"
-        )
-    rules = model.associationRules.select(
-        F.array_sort("antecedent").alias("antecedent"),
-        F.col("consequent")[0].alias("consequent"),
-        "support",
-        "confidence",
-        "lift",
+def product_recommendations(lines: DataFrame, per_product: int = 5, damping: float = 3.0) -> DataFrame:
+    """Up to ``per_product`` products to suggest for every product that was ever
+    bought together with another.
+
+    ``receipts`` hold both. They are ranked by damped lift: those receipts over the
+    number expected if the two were bought independently plus ``damping``, so that
+    neither everyday products nor chance pairs lead. Pairs are counted within each
+    receipt, whose size the shop bounds, and added up before the shuffle."""
+    baskets = checkpointed(product_baskets(lines))
+    total = baskets.count()
+    bought = baskets.select(F.explode("items").alias("product")).groupBy("product").agg(F.count(F.lit(1)).alias("n"))
+    pairs = (
+        baskets.where(F.size("items") > 1)
+        .select("items", F.explode("items").alias("product"))
+        .select("product", F.explode("items").alias("suggestion"))
+        .where("product != suggestion")
+        .groupBy("product", "suggestion").agg(F.count(F.lit(1)).alias("receipts"))
     )
-    order = Window.partitionBy("antecedent").orderBy(
-        F.col("confidence").desc(), F.col("lift").desc(), F.col("consequent")
+    other = bought.select(F.col("product").alias("suggestion"), F.col("n").alias("other"))
+    measured = pairs.join(bought, "product").join(other, "suggestion")
+    expected = F.col("n") * F.col("other") / float(max(total, 1))
+    order = Window.partitionBy("product").orderBy(F.col("score").desc(), F.col("receipts").desc(), "suggestion")
+    return (
+        measured.select(
+            "product", "suggestion", "receipts",
+            (F.col("receipts") / F.col("n")).alias("confidence"),
+            (F.col("receipts") / expected).alias("lift"),
+            (F.col("receipts") / (expected + damping)).alias("score"),
+        )
+        .withColumn("rank", F.row_number().over(order))
+        .where(F.col("rank") <= per_product)
     )
-    return rules.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_product)

@@ -61,11 +61,6 @@ def location_hour_revenue_heatmap(spark: SparkSession, tables_dir: str) -> DataF
 # ------------------------------------------------------------ receipts
 
 
-def receipt_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per receipt: size, units, amount, date and segment flags."""
-    return receipts.receipt_summary(_lines(spark, tables_dir), _rules(spark, tables_dir))
-
-
 def basket_size_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many receipts have one line, two lines, and so on."""
     return receipts.basket_size_distribution(_lines(spark, tables_dir))
@@ -164,18 +159,6 @@ def onigiri_flavor_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------ quality
 
 
-def dedupe_receipt_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per line id, its first arrival (not written; see plans.loading)."""
-    return quality.dedupe_receipt_lines(_lines(spark, tables_dir))
-
-
-def enrich_receipt_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every line with its derived tags (not written; see plans.loading)."""
-    return quality.enrich_receipt_lines(
-        _lines(spark, tables_dir), _rules(spark, tables_dir), _flavors(spark, tables_dir)
-    )
-
-
 def line_total_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines whose recorded total differs from unit price times quantity."""
     return quality.line_total_mismatches(_lines(spark, tables_dir))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from possum.operators import learning, mining
 from possum.plans.inputs import lines as _lines
 from possum.plans.inputs import segment_rules as _rules
-from possum.session import run_dir
+from possum.session import checkpointed, run_dir
 
 log = logging.getLogger(__name__)
 
@@ -40,7 +40,7 @@ def category_association_rules(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Up to five products to suggest for each frequently bought product set."""
+    """Up to five products to suggest for each product bought together with others."""
     return mining.product_recommendations(_lines(spark, tables_dir))
 
 
@@ -49,9 +49,8 @@ def buyer_sex_classifier(spark: SparkSession, tables_dir: str, out_dir: str | No
     and the test accuracy."""
     out_dir = out_dir or run_dir(spark, "buyer_sex_classifier")
     model, features = learning.train_buyer_sex_classifier(_lines(spark, tables_dir))
-    scored = learning.score_buyer_sex(model, features).cache()
+    scored = checkpointed(learning.score_buyer_sex(model, features))
     _save(spark, model, out_dir, "test_accuracy", learning.accuracy(scored))
-    features.unpersist()
     return scored.drop("label_sex")
 
 
@@ -61,9 +60,8 @@ def sweets_purchase_propensity(spark: SparkSession, tables_dir: str, out_dir: st
     out_dir = out_dir or run_dir(spark, "sweets_propensity")
     lines = _lines(spark, tables_dir)
     model, features = learning.train_sweets_propensity(lines, _rules(spark, tables_dir))
-    scored = learning.score_sweets_propensity(model, features).cache()
+    scored = checkpointed(learning.score_sweets_propensity(model, features))
     _save(spark, model, out_dir, "test_area_under_roc", learning.area_under_roc(scored))
-    features.unpersist()
     return scored.drop("label")
 
 

@@ -4,6 +4,7 @@ against held-out receipts."""
 from __future__ import annotations
 
 import math
+from collections import Counter
 import os
 import tempfile
 from itertools import combinations
@@ -83,23 +84,26 @@ def test_frequent_sets_and_rules_match_brute_force(spark, request, which):
         assert got_rules[key] == pytest.approx(values, abs=1e-6)
 
 
-def test_product_recommendations_match_pair_counts(spark, sf001):
-    baskets = [frozenset(r[0]) for r in duck(sf001).execute(PRODUCT_BASKETS_SQL).fetchall()]
-    n = len(baskets)
-    single: dict[str, int] = {}
-    for b in baskets:
-        for item in b:
-            single[item] = single.get(item, 0) + 1
-    got = rows_of(models.product_recommendations(spark, sf001))
-    assert got
-    for antecedent, consequent, support, confidence, lift, rank in got:
-        assert 1 <= rank <= 5 and consequent not in antecedent
-        both = sum(1 for b in baskets if set(antecedent) | {consequent} <= b)
-        alone = sum(1 for b in baskets if set(antecedent) <= b)
-        assert both >= max(math.ceil(0.001 * n), 10)
-        assert support == pytest.approx(both / n, abs=1e-6)
-        assert confidence == pytest.approx(both / alone, abs=1e-6)
-        assert lift == pytest.approx((both / alone) / (single[consequent] / n), abs=1e-5)
+def test_every_product_bought_with_another_gets_suggestions(spark, odd):
+    baskets = [frozenset(r[0]) for r in duck(odd).execute(PRODUCT_BASKETS_SQL).fetchall()]
+    single, both = Counter(), Counter()
+    for basket in baskets:
+        single.update(basket)
+        both.update((a, b) for a in basket for b in basket if a != b)
+    got = rows_of(models.product_recommendations(spark, odd))
+    assert {r[0] for r in got} == {a for a, _ in both}
+    best = {}
+    for (a, b), n in both.items():
+        score = n / (single[a] * single[b] / len(baskets) + 3)
+        best.setdefault(a, []).append((-round(score, 9), -n, b))
+    suggested = {}
+    for product, suggestion, receipts, confidence, lift, score, rank in got:
+        n = both[product, suggestion]
+        assert receipts == n and confidence == pytest.approx(n / single[product], abs=1e-6)
+        assert lift == pytest.approx(n * len(baskets) / single[product] / single[suggestion], rel=1e-4)
+        suggested.setdefault(product, {})[rank] = suggestion
+    for product, ranked in suggested.items():
+        assert [ranked[i] for i in sorted(ranked)] == [b for _, _, b in sorted(best[product])[:5]]
 
 
 @pytest.fixture(scope="module")
@@ -153,23 +157,19 @@ def test_forecast_matches_a_direct_computation(spark, odd):
         SELECT location, make_date(year, month, day) AS d,
                coalesce(sum(quantity * unit_price), 0)::DOUBLE AS revenue
         FROM u GROUP BY 1, 2""").df()
-    got = {(r[0], r[1]): r[2] for r in rows_of(models.daily_revenue_forecast(spark, odd))}
+    got = {(r[0], r[1]): r[2:] for r in rows_of(models.daily_revenue_forecast(spark, odd))}
     expected = {}
     for location, frame in daily.groupby("location"):
         frame = frame.assign(d=pd.to_datetime(frame.d))
         last = frame.d.max()
-        recent = frame[frame.d > last - pd.Timedelta(days=56)]
-        now = recent[recent.d > last - pd.Timedelta(days=28)].revenue.sum()
-        before = recent[recent.d <= last - pd.Timedelta(days=28)].revenue.sum()
-        ratio = now / before if before else None
-        trend = min(max(math.sqrt(ratio), 0.8), 1.25) if ratio and ratio > 0 else 1.0
+        weight = 0.5 ** ((last - frame.d).dt.days / 28)
         for step in range(1, 29):
             day = last + pd.Timedelta(days=step)
-            same = recent[recent.d.dt.dayofweek == day.dayofweek].revenue
-            expected[(location, day.date())] = same.mean() * trend if len(same) else None
+            same = frame.d.dt.dayofweek == day.dayofweek
+            same = same if same.any() else same | True
+            expected[(location, day.date())] = (frame.revenue * weight)[same].sum() / weight[same].sum()
     assert set(got) == set(expected)
     for key, value in expected.items():
-        if value is None:
-            assert got[key] is None
-        else:
-            assert got[key] == pytest.approx(value, rel=1e-6)
+        forecast, lower, upper = got[key]
+        assert forecast == pytest.approx(value, rel=1e-6)
+        assert lower <= max(forecast, 0) and forecast <= upper
