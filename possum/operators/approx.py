@@ -21,6 +21,7 @@ from possum.functions.columns import first_arrivals, sale_date
 from possum.operators.baskets import FIRST_ARRIVAL_LINES_SQL
 from possum.operators.receipts import receipt_payments_by_location
 from possum.schema import SALE_COLUMNS
+from possum.session import checkpointed
 
 # log2 of the HyperLogLog register count: 2^14 registers give about 0.8%
 # relative standard error, so the 5% bound holds with a wide margin.
@@ -54,14 +55,10 @@ def approx_payment_percentiles(lines: DataFrame) -> DataFrame:
 def approx_top_products(lines: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Products on at least ``min_share`` of all distinct lines, with their
     line counts (each line once, as first loaded)."""
-    total = lines.select(F.countDistinct("line_id").alias("n")).first().n
-    unique = first_arrivals(lines, "jan_code")
-    return (
-        unique.where(F.col("jan_code").isNotNull())
-        .groupBy("jan_code")
-        .agg(F.count(F.lit(1)).alias("lines_est"))
-        .where(F.col("lines_est") >= F.lit(min_share * total))
-    )
+    per_product = first_arrivals(lines, "jan_code").groupBy("jan_code").agg(F.count(F.lit(1)).alias("lines_est"))
+    per_product = checkpointed(per_product)
+    total = per_product.agg(F.sum("lines_est").alias("n")).first().n or 0
+    return per_product.where(F.col("jan_code").isNotNull() & (F.col("lines_est") >= F.lit(min_share * total)))
 
 
 def receipt_chosen(fraction: float, seed: int):
@@ -76,15 +73,9 @@ def sample_receipts_by_location(lines: DataFrame, fraction: float = 0.01, seed:
     """Every line (once, as first loaded) of a reproducible ``fraction`` sample
     of whole receipts; each receipt is chosen independently.
 
-    Only the rows of chosen receipts (about ``fraction`` of all rows) travel
-    whole; the first arrival of every line is found from a narrow
-    (line_id, earliest ingested_at) aggregation. A chosen row is a line's
-    first arrival exactly when it carries that earliest time, since rows equal
-    in line_id and ingested_at are copies."""
-    chosen = lines.where(receipt_chosen(fraction, seed))
-    earliest = lines.groupBy("line_id").agg(F.min("ingested_at").alias("ingested_at"))
-    firsts = chosen.join(earliest, ["line_id", "ingested_at"], "left_semi")
-    return firsts.dropDuplicates(["line_id"]).select("line_id", *SALE_COLUMNS)
+    Copies of a line share its receipt, so the choice comes before the first
+    arrivals are looked for, and only chosen rows are shuffled."""
+    return first_arrivals(lines.where(receipt_chosen(fraction, seed)), *SALE_COLUMNS)
 
 
 # Reference SQL (DuckDB): exact counts, which the estimates must equal for

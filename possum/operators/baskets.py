@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from possum.functions.columns import category_group, first_arrivals
 from possum.functions.segments import DRINKS, SWEETS, SegmentRules, filter_drinks, filter_sweets
 from possum.operators.timing import DRINK_LINE_SQL, SWEETS_LINE_SQL
+from possum.session import checkpointed
 
 
 def lines_on_receipts(lines: DataFrame, ids: DataFrame, key: str | list[str] = "receipt_id") -> DataFrame:
@@ -47,12 +48,10 @@ def drinks_with_sweets(
 def drinks_with_sweets_by_location(lines: DataFrame, rules: SegmentRules) -> DataFrame:
     """Drink units and receipts per location and drink category, counting each
     line once, on (receipt_id, location) receipts that hold sweets."""
-    firsts = first_arrivals(
-        lines, "receipt_id", "location", "category_code", "category_name", "quantity"
-    )
     receipt = ["receipt_id", "location"]
-    ids = filter_sweets(firsts, rules).select(*receipt).distinct()
-    drinks = filter_drinks(firsts, rules).select(*receipt, "category_code", "quantity")
+    ids = filter_sweets(lines, rules).select(*receipt).distinct()
+    # Copies of a line share its category code, so other goods can go first.
+    drinks = first_arrivals(filter_drinks(lines, rules), *receipt, "category_code", "quantity")
     return (
         lines_on_receipts(drinks, ids, receipt)
         .groupBy("location", category_group().alias("category_group"))
@@ -67,32 +66,21 @@ def drink_sweets_lift(lines: DataFrame, rules: SegmentRules) -> DataFrame:
     """Support, confidence and lift of "drink category with sweets" baskets,
     a basket being a receipt number at any location.
 
-    One aggregation builds a per-receipt table (has sweets) keyed by the
-    receipt number; the two totals N and S are reduced to scalars by a global
-    aggregate (one partial row per task) and enter the plan as literals."""
-    tagged = lines.select(
-        "receipt_id",
-        rules.predicate(SWEETS).alias("is_sweets"),
-        F.when(rules.predicate(DRINKS), category_group()).alias("drink_group"),
-    )
-    per_receipt = tagged.groupBy("receipt_id").agg(
-        F.max(F.col("is_sweets").cast("int")).alias("has_sweets")
+    Receipts are reduced to patterns (has sweets, which drink groups) with a
+    count, a small table that gives the totals and the figures of each group."""
+    per_receipt = lines.groupBy("receipt_id").agg(
+        F.max(rules.predicate(SWEETS).cast("int")).alias("has_sweets"),
+        F.sort_array(F.collect_set(F.when(rules.predicate(DRINKS), category_group()))).alias("drinks"),
     )
-    totals = per_receipt.agg(
-        F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("has_sweets"), F.lit(0)).alias("s")
-    ).first()
+    patterns = checkpointed(per_receipt.groupBy("has_sweets", "drinks").agg(F.count(F.lit(1)).alias("n")))
+    with_sweets = F.sum(F.col("has_sweets") * F.col("n"))
+    totals = patterns.agg(F.sum("n").alias("n"), with_sweets.alias("s")).first()
     # No sweets at all leaves lift undefined (null) rather than dividing by 0.
     sweets_share = F.lit(totals.s / totals.n if totals.n and totals.s else None).cast("double")
     drink_receipts = (
-        tagged.where(F.col("drink_group").isNotNull())
-        .select("receipt_id", "drink_group")
-        .distinct()
-        .join(per_receipt, "receipt_id")
-        .groupBy(F.col("drink_group").alias("category_group"))
-        .agg(
-            F.count(F.lit(1)).alias("drink_receipts"),
-            F.sum("has_sweets").cast("long").alias("with_sweets"),
-        )
+        patterns.select("has_sweets", "n", F.explode("drinks").alias("category_group"))
+        .groupBy("category_group")
+        .agg(F.sum("n").alias("drink_receipts"), with_sweets.alias("with_sweets"))
     )
     confidence = F.col("with_sweets") / F.col("drink_receipts")
     return drink_receipts.select(

@@ -88,12 +88,10 @@ def new_goods_lifecycle(lines: DataFrame, rules: SegmentRules, launch_days: int
     Daily units per product are summed first; the first-weeks total joins those
     daily rows with the product's first date, so no window has to hold a
     product's lines (one product may be on a tenth of all lines)."""
-    unique = first_arrivals(
-        lines, "jan_code", "receipt_id", "quantity", "year", "month", "day",
-        "category_code", "category_name",
-    )
+    # Copies of a line share its category code, so other goods can go first.
+    new = rules.filter(lines, NEW_GOODS)
     goods = (
-        rules.filter(unique, NEW_GOODS)
+        first_arrivals(new, "jan_code", "receipt_id", "quantity", "year", "month", "day")
         .where(F.col("jan_code").isNotNull())
         .select("jan_code", "receipt_id", "quantity", sale_date().alias("sale_date"))
     )
