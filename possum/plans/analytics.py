@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from possum.operators import approx, baskets, daily, products, quality, receipts
+from possum.operators import approx, baskets, daily, products, quality, receipts, stores
 from possum.plans.inputs import flavor_rules as _flavors
 from possum.plans.inputs import lines as _lines
 from possum.plans.inputs import segment_rules as _rules
+from possum.sources.tables import read_table
 
 # ------------------------------------------------------------ time and place
 
@@ -210,3 +211,18 @@ def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sample_receipts_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A reproducible one-percent sample of whole receipts."""
     return approx.sample_receipts_by_location(_lines(spark, tables_dir))
+
+
+def store_site_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily revenue, receipts and units of every single store."""
+    return stores.store_site_reports(_lines(spark, tables_dir), read_table(spark, tables_dir, "receipt_sites"))
+
+
+def weekly_segment_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly receipts per product segment with the change from the week before."""
+    return stores.weekly_segment_trend(_lines(spark, tables_dir), _rules(spark, tables_dir))
+
+
+def price_change_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units sold per day before and after every price change of a product."""
+    return stores.price_change_effect(_lines(spark, tables_dir))

@@ -74,6 +74,14 @@ FLAVOR_RULES_SCHEMA = T.StructType(
     ]
 )
 
+RECEIPT_SITES_SCHEMA = T.StructType(
+    [
+        T.StructField("source_file", T.StringType()),
+        T.StructField("receipt_id", T.StringType()),
+        T.StructField("site", T.StringType()),
+    ]
+)
+
 # Loaded feed lines: their origin, then the 20 sale fields.
 LOADED_FEED_SCHEMA = T.StructType(
     [
@@ -88,6 +96,7 @@ TABLE_SCHEMAS = {
     "pos_feed": POS_FEED_SCHEMA,
     "segment_rules": SEGMENT_RULES_SCHEMA,
     "flavor_rules": FLAVOR_RULES_SCHEMA,
+    "receipt_sites": RECEIPT_SITES_SCHEMA,
 }
 
 # Sale columns that hold numbers; an export field for these must be empty or

@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from possum.operators import feed, quality, receipts
+from possum.operators import feed, quality, receipts, stores
 from possum.plans import loading
 from possum.sources.tables import read_pos_feed
 from tests.conftest import assert_same_rows, duck, rows_of
@@ -25,6 +25,7 @@ CASES = [
     ("dedupe_receipt_lines", quality.DEDUPE_RECEIPT_LINES_SQL),
     ("enrich_receipt_lines", quality.ENRICH_RECEIPT_LINES_SQL),
     ("receipt_summary", receipts.RECEIPT_SUMMARY_SQL),
+    ("product_master", stores.PRODUCT_MASTER_SQL),
 ]
 
 
