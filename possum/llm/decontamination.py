@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from possum.llm.shingles import combined, folded_words, run_hashes, word_hashes
-from possum.llm.tables import let, written
+from possum.llm.tables import broadcast_if_small, let, written
 
 GUARANTEE = 13
 RUN = 6
@@ -153,4 +153,4 @@ def without_benchmark_text(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the contaminated documents. Rows without a doc_id all stay."""
     found = find_overlap(docs, benchmark).where("contaminated AND doc_id IS NOT NULL")
     found = written(found.select("doc_id").distinct(), "contaminated-documents")
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(broadcast_if_small(found), "doc_id", "left_anti").select(*docs.columns)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from possum.llm.batches import pieces
 from possum.llm.components import components
-from possum.llm.tables import written
+from possum.llm.tables import broadcast_if_small, written
 from possum.llm.words import mix, shingle_counts
 
 SHINGLE = 5
@@ -128,7 +128,8 @@ def classes_of_texts(signed: DataFrame, texts: DataFrame) -> DataFrame:
 
     one_each = signed.groupBy("text_id").agg(F.min("doc_id").alias("doc_id"))
     wanted = one_each.join(members.select("text_id").distinct(), "text_id").select("doc_id", "text_id")
-    texts = written(texts.join(wanted, ["doc_id", "text_id"]).select("text_id", "text"), "compared-texts")
+    wanted = written(wanted, "texts-to-compare")
+    texts = written(texts.join(broadcast_if_small(wanted), ["doc_id", "text_id"]).select("text_id", "text"), "compared-texts")
     texts = texts.dropDuplicates(["text_id"]) if texts.count() > wanted.count() else texts
 
     links = linked(tried, texts)
@@ -175,7 +176,8 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     equal doc_id one stays; rows without a doc_id all stay."""
     classes = written(near_duplicates(docs), "near-duplicates")
     repeated = written(classes.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1"), "repeated-ids")
-    docs = docs.join(classes.where("doc_id != class_id").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    copies = written(classes.where("doc_id != class_id").select("doc_id").distinct(), "near-duplicate-ids")
+    docs = docs.join(broadcast_if_small(copies), "doc_id", "left_anti").select(*docs.columns)
     if repeated.isEmpty():
         return docs
     once = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from possum.llm.shingles import run_hashes, word_hashes
-from possum.llm.tables import let, without, written
+from possum.llm.tables import broadcast_if_small, let, without, written
 
 RESULT = "quality_rules"
 BLANKS = " \t\n\x0b\f\r"
@@ -148,15 +148,17 @@ def fit_votes(patterns: dict[str, int], rounds: int = 100, tolerance: float = 1e
 
 
 def assess(docs: DataFrame) -> DataFrame:
-    """``docs`` with a struct column ``quality_rules``: the measures of the text, its votes,
-    the posterior probability of a good text, ``base_failed`` and ``kept``.
+    """The columns of ``docs`` but its text, and a struct ``quality_rules``: the measures of
+    the text, its votes, the posterior probability of a good text, ``base_failed`` and
+    ``kept``.
 
     Two base rules stand outside the vote: texts under MIN_WORDS words (null and empty
     ones too) and texts with over MAX_REPEAT_PERCENT percent of their words in repeated
     runs are never kept. Each row is judged by its own text, so repeated rows and null
     ids get results like any other; an input column of the result's name is replaced."""
     spark = docs.sparkSession
-    measured = written(without(docs, RESULT).withColumn(RESULT, text_measures(F.col("text"))), "quality-rules")
+    measured = without(docs, RESULT).withColumn(RESULT, text_measures(F.col("text")))
+    measured = written(measured.drop("text"), "quality-rules")
     votes = rule_votes(F.col(RESULT))
     patterns = measured.groupBy(votes.alias("votes")).agg(F.count("*").alias("n")).collect()
     posterior = fit_votes({r["votes"]: r["n"] for r in patterns})
@@ -174,5 +176,10 @@ def assess(docs: DataFrame) -> DataFrame:
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """``docs`` without those that the quality rules reject."""
-    return assess(docs).where(f"{RESULT}.kept").select(*docs.columns)
+    """``docs`` without those that the quality rules reject. Equal texts are judged alike, so
+    the rejected ones are looked up by a hash of the text."""
+    text_hash = F.unhex(F.md5("text"))
+    judged = assess(docs.select(text_hash.alias("_text"), "text"))
+    rejected = written(judged.where(f"NOT {RESULT}.kept").select("_text").distinct(), "rejected-texts")
+    kept = docs.where("text IS NOT NULL").join(broadcast_if_small(rejected), text_hash == F.col("_text"), "left_anti")
+    return kept.select(*docs.columns)

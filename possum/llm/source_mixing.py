@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from possum.llm.running import numbered
-from possum.llm.tables import let, record, without, written
+from possum.llm.tables import let, record, written
 
 WEIGHTS = (3, 1, 2)
 TOTAL_SHARE = 1.5
@@ -170,10 +170,10 @@ def plan_copies(docs: DataFrame) -> DataFrame:
 
 
 def mix(docs: DataFrame) -> DataFrame:
-    """``docs`` with each row as often as the mix takes it: not at all, once or twice."""
-    row = "_mixed_row"
-    kept = without(docs, row).withColumn(row, F.monotonically_increasing_id())
-    kept = written(kept.withColumn("_mixed_size", size_in_words(F.col("text"))), "documents-to-mix")
-    plan = plan_copies(kept.select(F.col(row).alias("row"), "source", F.col("_mixed_size").alias("size")))
-    taken = plan.where("copies > 0").select(F.col("row").alias(row), F.explode(F.sequence(F.lit(1), "copies")).alias("_copy"))
-    return kept.join(taken, row).select(*docs.columns)
+    """``docs`` with each row as often as the mix takes it: not at all, once or twice. Rows
+    are told apart by a hash of doc_id and text; equal rows are taken equally often."""
+    row = F.xxhash64("doc_id", "text")
+    sized = docs.select(row.alias("row"), "source", size_in_words(F.col("text")).alias("size"))
+    plan = plan_copies(written(sized, "document-sizes")).where("copies > 0").dropDuplicates(["row"])
+    taken = plan.select(F.col("row").alias("_row"), F.explode(F.sequence(F.lit(1), "copies")).alias("_copy"))
+    return docs.join(taken, row == F.col("_row")).select(*docs.columns)

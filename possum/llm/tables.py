@@ -18,6 +18,16 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+# Rows of ids and hashes that are sent to all executors at most: under 100 MB.
+BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """``table``, a written one of a few narrow columns, marked for a broadcast join if it
+    has at most BROADCAST_ROWS rows. Larger ones are joined by shuffling."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
 def let(value: Column, body) -> Column:
     """``body(value)`` with ``value`` computed once per row, however often ``body`` uses it."""
     return F.transform(F.array(value), body)[0]

@@ -2,6 +2,8 @@ from __future__ import annotations
 
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from possum.llm import quality_rules
 from tests.llm.cases import ROWS, SENTENCE, WORD, documents
 
@@ -24,9 +26,11 @@ def test_measures_match_a_plain_count(spark):
         " ".join("abcdefgh" + "pqr" + "abcdefgh" + "bcdefghi"),
     ]
     rows = ROWS + [(100 + i, text, "en", "z") for i, text in enumerate(extra)]
-    got = quality_rules.assess(documents(spark, rows)).select("text", "quality_rules.*").collect()
+    docs = documents(spark, rows).withColumn("original", F.col("text"))
+    got = quality_rules.assess(docs).select("original", "quality_rules.*").collect()
+    assert len(got) == len(rows)
     for r in got:
-        assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == measures(r.text)
+        assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == measures(r.original)
         assert r.base_failed == (r.n_words < 20 or 100 * r.n_repeat_words > 30 * r.n_words)
 
 
