@@ -137,10 +137,13 @@ def unit_rows(feature: np.ndarray, edges: np.ndarray, ratios: np.ndarray) -> tup
 
 def learn(labelled: DataFrame) -> dict[str, np.ndarray]:
     """A model from ``labelled`` (doc_id, text, label 0 or 1); rows without a label teach
-    nothing. With no labelled rows, or of one class only, all texts score alike."""
-    labelled = written(labelled.where("label IN (0, 1)").select("doc_id", "text", F.col("label").cast("int")), "labelled")
+    nothing, and those without a doc_id count for the ratios only. With no labelled rows,
+    or of one class only, all texts score alike."""
+    labelled = labelled.where("label IN (0, 1)").select("doc_id", "text", F.col("label").cast("int"))
     ratios = log_ratios(labelled)
-    sample = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_FITTED)
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    chosen = written(labelled.select("doc_id").distinct().orderBy(*order).limit(MAX_FITTED), "fitted-texts")
+    sample = labelled.join(F.broadcast(chosen), "doc_id", "left_semi").repartition(1).sortWithinPartitions(*order, "text")
 
     def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shapes, rows, values, label = shape_table(), [], [], []
@@ -165,7 +168,7 @@ def learn(labelled: DataFrame) -> dict[str, np.ndarray]:
         model = np.concatenate([weights, [bias, slope, offset]])
         yield pa.RecordBatch.from_arrays([pa.array([model.tobytes()])], ["model"])
 
-    model = sample.coalesce(1).mapInArrow(fit, "model binary").first()
+    model = sample.mapInArrow(fit, "model binary").first()
     model = np.frombuffer(model["model"]) if model else np.append(np.zeros(1 << HASH_BITS), [0.0, 1.0, 0.0])
     return {"ratios": ratios, "weights": model[:-3].astype(np.float32), "shift": model[-3:]}
 

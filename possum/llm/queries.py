@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from possum.llm import chat, decontamination, language_id, near_duplicates, quality_classifier, quality_rules, source_mixing, token_files, url_filter, word_pieces
-from possum.llm.tables import written
+from possum.llm.tables import broadcast_if_small, written
 from possum.session import run_dir
 
 
@@ -104,7 +104,7 @@ def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quality of every document, learned from labels of those that are not held out."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
     labels = table(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    model = quality_classifier.learn(docs.join(labels.where(~held_out()), "doc_id"))
+    model = quality_classifier.learn(docs.join(broadcast_if_small(labels.where(~held_out())), "doc_id"))
     scored = quality_classifier.score(docs, model)
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
