@@ -48,10 +48,11 @@ def ruling(url: Column, rules: list[Rule]) -> tuple[Column, Column]:
 
 
 def without_scheme(url: Column) -> Column:
-    """``url`` from its host on, as one name for http and https, without a fragment."""
+    """``url`` from its host on, as one name for http and https, without a fragment. A home
+    page has the path ``/`` also where ``url`` leaves it out."""
     host, _ = host_and_path(url)
     rest = F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^#]*)", 1)
-    return F.when(host != "", F.concat(F.lit("//"), host, F.when(rest == "/", "").otherwise(rest)))
+    return F.when(host != "", F.concat(F.lit("//"), host, F.when(rest.startswith("/"), "").otherwise("/"), rest))
 
 
 def declared_address(url: Column, html: Column, tag: str, target: str) -> Column:

@@ -20,6 +20,8 @@ PAGES = [
     (13, "x://example.com/de/?u=http://b.org/fr/", None, "example.com", "/de/", "example.com/de/", "block"),
     (13, "http://net", None, "net", "", None, "allow"),
     (None, "http://É.com/", None, "É.com", "/", None, "allow"),
+    (14, "http://e.org/x", '<link rel="canonical" href="https://home.net/">', "e.org", "/x", None, "block"),
+    (15, "http://f.org/x", "<meta http-equiv=refresh content='0; url=http://start.net'>", "f.org", "/x", None, "block"),
 ]
 
 
