@@ -9,8 +9,10 @@ probability equal to their similarity, and a shingle costs only as many points a
 needed before all registers are taken.
 
 Registers are banded; documents that agree in a band are compared in full. Equal texts
-are merged first, and within a band each text is compared with one pivot instead of with
-all others, so a group of n copies costs n comparisons.
+are merged first, and within a band each text is first compared with one pivot instead of
+with all others, so a group of n copies costs n comparisons. Only where that leaves several
+classes in a band, as among pages of one template, are all texts of different classes
+compared.
 """
 
 from __future__ import annotations
@@ -34,6 +36,8 @@ SIMILARITY = 0.8
 BANDS = 25
 BAND_WIDTH = 5
 REGISTERS = BANDS * BAND_WIDTH
+# Texts of one band that are compared with one another at once hold about twice as much.
+BLOCK_BYTES = 1 << 20
 
 
 def signatures(doc: np.ndarray, shingle: np.ndarray, count: np.ndarray, n_docs: int) -> np.ndarray:
@@ -113,12 +117,64 @@ def linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return written(found.where(f"similarity >= {SIMILARITY}").select("a", "b"), "text-links")
 
 
+def links_between_classes(group: pa.Table) -> pa.Table:
+    """Pairs of texts of different ``component`` in ``group`` with a similarity of SIMILARITY
+    or more, one for each text and component that it is linked to."""
+    _, component, size = np.unique(group["component"].to_numpy(), return_inverse=True, return_counts=True)
+    # Texts of the largest class come last and need no comparison with one another.
+    order = np.argsort(component == size.argmax(), kind="stable")
+    component, ids = component[order], group["text_id"].take(pa.array(order))
+    doc, shingle, count = shingle_counts(group["text"].take(pa.array(order)).combine_chunks(), SHINGLE)
+    kinds, shingle = np.unique(shingle, return_inverse=True)
+    count = count.astype(float)
+    ends = np.searchsorted(doc, np.arange(len(order)), side="right")
+    total = np.bincount(doc, count, minlength=len(order))
+    own, a, b = np.zeros(len(kinds)), [], []
+    for i in range(len(order) - size.max()):
+        mine, later = slice(ends[i - 1] if i else 0, ends[i]), slice(ends[i], None)
+        own[shingle[mine]] = count[mine]
+        shared = np.bincount(doc[later], np.minimum(count[later], own[shingle[later]]), minlength=len(order))
+        own[shingle[mine]] = 0
+        alike = np.flatnonzero((shared >= SIMILARITY * (total[i] + total - shared)) & (component != component[i]))
+        alike = alike[alike > i]
+        alike = alike[np.unique(component[alike], return_index=True)[1]]
+        a += [i] * len(alike)
+        b += alike.tolist()
+    return pa.table({"a": ids.take(pa.array(a, pa.int64())), "b": ids.take(pa.array(b, pa.int64()))})
+
+
+def compare_classes(held: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (a, b) between texts of ``held`` (band, text_id, component) that share a band but
+    not a component. All such pairs are compared, except in bands of two texts, which are
+    each other's pivot.
+
+    The texts of a large band are dealt to blocks, and each two blocks are compared by
+    themselves, so that no task holds a whole band."""
+    sized = held.join(texts.select("text_id", F.octet_length("text").alias("size")), "text_id")
+    groups = sized.groupBy("band").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"),
+        F.bit_xor(F.xxhash64("text_id")).alias("members"), F.sum("size").alias("size"),
+    ).where("low != high AND n > 2").dropDuplicates(["n", "members"])
+    blocks = F.least(F.ceil(F.col("size") / BLOCK_BYTES), F.col("n"))
+    groups = written(groups.select("band", blocks.alias("blocks")), "bands-of-several-classes")
+    block = F.pmod(F.xxhash64("text_id"), F.col("blocks"))
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda i: (i != block) | (F.col("blocks") == 1))
+    dealt = held.join(broadcast_if_small(groups), "band").select(
+        "band", "text_id", "component", block.alias("block"), F.explode(others).alias("other")
+    )
+    ends = [F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")]
+    dealt = dealt.select("band", *ends, "text_id", "component").join(texts, "text_id")
+    found = dealt.groupBy("band", "low", "high").applyInArrow(links_between_classes, "a binary, b binary")
+    return written(found, "text-links")
+
+
 def classes_of_texts(signed: DataFrame, texts: DataFrame) -> DataFrame:
     """text_id and ``component`` of every different text that has a near duplicate.
 
     First each text is compared with the smallest text of each of its bands. Bands that
     still hold texts of several classes are then compared again, each with a pivot of its
-    own, until that finds no new link."""
+    own, until that finds no new link. In those that hold several classes even then, all
+    texts of different classes are compared."""
     bands = signed.dropDuplicates(["text_id"]).select("text_id", F.explode("bands").alias("band"))
     bands = written(bands, "text-bands")
     shared = bands.groupBy("band").agg(F.min("text_id").alias("pivot"), F.max("text_id").alias("last"))
@@ -146,8 +202,12 @@ def classes_of_texts(signed: DataFrame, texts: DataFrame) -> DataFrame:
         new = written(apart.select(*ends).distinct().join(tried, ["a", "b"], "left_anti"), "text-pairs")
         more = linked(new, texts)
         if more.isEmpty():
-            return classes.withColumnRenamed("node", "text_id")
+            break
         links, tried = links.unionByName(more), tried.unionByName(new)
+    more = compare_classes(written(held, "classes-by-band"), texts)
+    if not more.isEmpty():
+        classes = components(links.unionByName(more))
+    return classes.withColumnRenamed("node", "text_id")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:

@@ -76,3 +76,16 @@ def test_classes_match_all_pairs(spark):
     assert {r.doc_id: r.class_id for r in got} == expected
     kept = near_duplicates.without_near_duplicates(spark.createDataFrame(docs + docs[:3], "doc_id long, text string"))
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(expected.values()))
+
+
+def test_pairs_among_pages_of_one_template(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", 100_000, raising=False)
+    template, texts = [f"t{i}" for i in range(165)], []
+    for page in range(500):
+        own = [f"p{page}w{i}" for i in range(40)]
+        texts += [" ".join(template + own), " ".join(template + own[:-21] + [f"q{page}w{i}" for i in range(21)])]
+    first, pair, other = map(shingles, texts[:3])
+    assert similarity(first, pair) > near_duplicates.SIMILARITY > similarity(first, other) > 0.6
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(docs).collect()}
+    assert got == {i: i - i % 2 for i in range(len(texts))}
