@@ -5,8 +5,8 @@ texts, kept as sorted arrays. A text is given the language whose model needs the
 bits per letter. A text that needs even there more bits than the language's own texts do
 is marked as foreign.
 
-Counts cover all labelled texts. A model keeps the runs of ORDER letters that make up at
-least MIN_SHARE of its language, thus at most 1 / MIN_SHARE runs, whatever the corpus.
+Counts cover all labelled texts, and a model keeps every run of letters in them, however
+rare, so it grows with the corpus.
 """
 
 from __future__ import annotations
@@ -20,11 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from possum.llm.batches import pieces
-from possum.llm.tables import written
 
 ORDER = 4
 LETTER_BITS = 16
-MIN_SHARE = 1e-5
 DISCOUNT = 0.75
 UNKNOWN = "und"
 # Texts that need more bits than this share of the language's own texts are foreign to it.
@@ -120,14 +118,14 @@ class LanguageModel:
 
 def learn(labelled: DataFrame) -> dict[str, LanguageModel]:
     """A model for each lang of ``labelled`` (lang, text); null langs and texts teach nothing."""
-    counts = written(count_runs(labelled.where("lang IS NOT NULL AND text IS NOT NULL")), "letter-runs")
-    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-    kept = counts.join(F.broadcast(totals), "lang").where(F.col("n") >= MIN_SHARE * F.col("total"))
-    table = kept.select("lang", "run", "n").toArrow()
-    run = table["run"].to_numpy().view(np.uint64)
-    letters = len(np.unique(run & np.uint64((1 << LETTER_BITS) - 1))) + 1
-    langs, n = np.array(table["lang"].to_pylist(), object), table["n"].to_numpy()
-    return {lang: LanguageModel(run[langs == lang], n[langs == lang], letters) for lang in sorted(set(langs))}
+    table = count_runs(labelled.where("lang IS NOT NULL AND text IS NOT NULL")).select("lang", "run", "n").toArrow()
+    letters = len(np.unique(table["run"].to_numpy().view(np.uint64) & np.uint64((1 << LETTER_BITS) - 1))) + 1
+
+    def model(lang: str) -> LanguageModel:
+        own = table.filter(pc.equal(table["lang"], lang))
+        return LanguageModel(own["run"].to_numpy().view(np.uint64), own["n"].to_numpy(), letters)
+
+    return {lang: model(lang) for lang in sorted(table["lang"].unique().to_pylist())}
 
 
 def identify(docs: DataFrame, models: dict[str, LanguageModel]) -> DataFrame:

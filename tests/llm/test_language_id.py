@@ -37,6 +37,13 @@ def test_held_out_texts_get_their_language(spark):
     assert got[92].lang_pred == "north" and all(0 <= r.score <= 1 for r in got.values())
 
 
+def test_models_keep_rare_runs(spark):
+    rows = [("north", "karu " * 50_000), ("north", "zyxq")]
+    model = language_id.learn(spark.createDataFrame(rows, "lang string, text string"))["north"]
+    rare, _ = language_id.letter_runs(["zyxq"], language_id.letter_table())
+    assert np.isin(rare, model.levels[0][0]).all()
+
+
 def test_texts_unlike_their_best_language_are_foreign(spark):
     own = [(i, text) for i, text in enumerate(texts("north", 80, 0))]
     models = language_id.learn(spark.createDataFrame([("north", t) for _, t in own], "lang string, text string"))
