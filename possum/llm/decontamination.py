@@ -150,7 +150,9 @@ def find_overlap(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def without_benchmark_text(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the contaminated documents. Rows without a doc_id all stay."""
-    found = find_overlap(docs, benchmark).where("contaminated AND doc_id IS NOT NULL")
-    found = written(found.select("doc_id").distinct(), "contaminated-documents")
-    return docs.join(broadcast_if_small(found), "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without the contaminated documents. Equal texts are judged alike, so these are
+    looked up by a hash of the text, whatever their doc_id."""
+    text_hash = F.unhex(F.md5("text"))
+    found = find_overlap(docs.select(text_hash.alias("doc_id"), "text"), benchmark).where("contaminated")
+    found = written(found.select(F.col("doc_id").alias("_text")).distinct(), "contaminated-texts")
+    return docs.join(broadcast_if_small(found), text_hash == F.col("_text"), "left_anti").select(*docs.columns)

@@ -47,3 +47,10 @@ def test_a_benchmark_too_large_to_send_around_gives_the_same(spark, monkeypatch)
     monkeypatch.setattr(decontamination, "BROADCAST_ROWS", 0)
     row = decontamination.find_overlap(docs, items).first()
     assert (row.n_words, row.n_hit, row.item_ids) == (16, 14, ["5"])
+
+
+def test_contaminated_texts_go_whatever_their_id(spark):
+    item, clean = " ".join(f"w{i}" for i in range(20)), "a clean text"
+    docs = spark.createDataFrame([(None, item), (1, item), (1, clean), (None, clean), (2, None)], "doc_id long, text string")
+    kept = decontamination.without_benchmark_text(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, [(1, clean), (None, clean), (2, None)]))
