@@ -18,6 +18,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,52 +26,58 @@ from possum.llm.batches import pieces
 from possum.llm.huffman import Code, code_lengths
 from possum.llm.running import PART, offsets
 from possum.llm.tables import written
-from possum.llm.tokens import TextEncoder
+from possum.llm.tokens import TextEncoder, as_binary
 from possum.llm.worker_store import kept_in_worker
 
 MAX_CODE_BITS = 20
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
+TEXT_BYTES = 8 << 20
 BLOCKS = (
     "first long, doc_ids array<long>, lengths array<long>, bits binary, checkpoints array<long>, range int"
 )
 
 
 def encode_documents(docs: DataFrame, tokenizer_path: str, end: int) -> DataFrame:
-    """The ids of each text followed by ``end``, as little-endian 32-bit integers, in the
-    order of doc_id: columns doc_id, ``before`` (ids before it in its range), ids and
-    _part (the range). Null texts count as empty; null ids come first; rows with equal ids
-    all stay."""
+    """The ids of each text followed by ``end``, in the order of doc_id: columns doc_id,
+    ``before`` (ids before it in its range), ``n``, ids (little-endian integers of as few
+    bytes as the vocabulary needs) and _part (the range). Null texts count as empty; null
+    ids come first; rows with equal ids all stay."""
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, before = kept_in_worker(f"encoder {tokenizer_path}", lambda: TextEncoder(tokenizer_path)), 0
-        for piece in pieces(batches, "text"):
-            ids = [np.frombuffer(x, encoder.width).astype("<u4") for x in encoder.encode(piece["text"].to_pylist(), end)]
-            sizes = np.array([len(x) for x in ids])
+        for piece in pieces(batches, "text", TEXT_BYTES):
+            ids, sizes = encoder.encode(piece["text"], end)
             starts = before + np.cumsum(sizes) - sizes
             before += int(sizes.sum())
             yield pa.RecordBatch.from_arrays(
-                [piece["doc_id"], pa.array(starts), pa.array([x.tobytes() for x in ids], pa.binary())],
-                ["doc_id", "before", "ids"],
+                [piece["doc_id"], pa.array(starts), pa.array(sizes), as_binary(ids, sizes)],
+                ["doc_id", "before", "n", "ids"],
             )
 
     ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    encoded = ordered.mapInArrow(encode, "doc_id long, before long, ids binary")
+    encoded = ordered.mapInArrow(encode, "doc_id long, before long, n long, ids binary")
     return written(encoded.withColumn(PART, F.spark_partition_id()), "token-ids")
 
 
+def flat_ids(piece: pa.RecordBatch) -> np.ndarray:
+    """The ids of all rows of ``piece`` (n, ids), one after another."""
+    data, n = b"".join(piece["ids"].to_pylist()), pc.sum(piece["n"]).as_py() or 0
+    return np.frombuffer(data, f"<u{len(data) // n}" if n else "<u4")
+
+
 def count_ids(encoded: DataFrame) -> np.ndarray:
     """How often each id occurs; one row per id of the vocabulary reaches the driver."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for piece in pieces(batches, "ids"):
-            found = np.bincount(np.frombuffer(b"".join(piece["ids"].to_pylist()), "<u4"), minlength=len(total))
+            found = np.bincount(flat_ids(piece), minlength=len(total))
             found[: len(total)] += total
             total = found
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["id", "n"])
 
-    rows = encoded.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect()
+    rows = encoded.select("n", "ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect()
     counts = np.zeros(max((r["id"] for r in rows), default=-1) + 1, np.int64)
     counts[[r["id"] for r in rows]] = [r["n"] for r in rows]
     return counts
@@ -92,17 +99,15 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end: int)
             edges = [0, *(np.flatnonzero(np.diff(parts)) + 1).tolist(), piece.num_rows]
             for a, b in zip(edges, edges[1:]):
                 block = piece.slice(a, b - a)
-                texts = block["ids"].to_pylist()
-                bits, checkpoints = code.encode(np.frombuffer(b"".join(texts), "<u4"))
+                bits, checkpoints = code.encode(flat_ids(block))
                 yield pa.RecordBatch.from_pylist([{
                     "first": block["start"][0].as_py(), "doc_ids": block["doc_id"].to_pylist(),
-                    "lengths": [len(x) // 4 for x in texts], "bits": bits, "checkpoints": checkpoints.tolist(),
+                    "lengths": block["n"].to_pylist(), "bits": bits, "checkpoints": checkpoints.tolist(),
                     "range": int(parts[a]),
                 }], block_schema())
 
-    sized = encoded.withColumn("_n", F.expr("octet_length(ids) div 4"))
-    placed = encoded.join(F.broadcast(offsets(sized, "_n")), PART)
-    placed = placed.select("doc_id", (F.col("_before") + F.col("before")).alias("start"), "ids", PART)
+    placed = encoded.join(F.broadcast(offsets(encoded, "n")), PART)
+    placed = placed.select("doc_id", (F.col("_before") + F.col("before")).alias("start"), "n", "ids", PART)
     placed.mapInArrow(pack, BLOCKS).write.partitionBy("range").parquet(f"{path}/blocks")
 
 

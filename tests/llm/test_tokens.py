@@ -8,12 +8,13 @@ import random
 import tempfile
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from possum.llm import token_files
 from possum.llm.huffman import Code, code_lengths
-from possum.llm.tokens import TextEncoder
+from possum.llm.tokens import KEPT_BYTES, TextEncoder
 from possum.llm.word_pieces import PieceCounter, count_pieces
 from tests.llm.cases import ROWS, documents
 
@@ -29,10 +30,21 @@ TRICKY = [
 def test_ids_are_those_of_the_library(file):
     path = os.path.join(os.environ["TOKENIZER_DIR"], file)
     encoder, library = TextEncoder(path), Tokenizer.from_file(path)
+    pick = random.Random(3)
+    signs = ["a", "b", " ", " ", "'s", "\n", "\t", ".", "1", "\u3000", "\x01", "é", "Σ", "<|endoftext|>", "H\u0331"]
+    texts = TRICKY + ["".join(pick.choices(signs, k=pick.randint(1, 12))) for _ in range(3_000)]
     for _ in range(2):
-        for text, ids in zip(TRICKY, encoder.encode(TRICKY, 2)):
-            expected = library.encode(text or "", add_special_tokens=False).ids + [2]
-            assert np.frombuffer(ids, encoder.width).tolist() == expected
+        ids, sizes = encoder.encode(pa.array(texts), 2)
+        for text, own in zip(texts, np.split(ids, np.cumsum(sizes)[:-1]), strict=True):
+            assert own.tolist() == library.encode(text or "", add_special_tokens=False).ids + [2]
+
+
+def test_an_encoder_keeps_few_bytes():
+    encoder = TextEncoder(WORD_FILE)
+    ids, sizes = encoder.encode(pa.array([" ".join(f"w{i}" for i in range(1_000_000)), "a b"]))
+    assert len(ids) == sizes.sum() and encoder.kept_bytes <= KEPT_BYTES
+    encoder.encode(pa.array(["a b"]))
+    assert 0 < encoder.kept_bytes <= KEPT_BYTES
 
 
 def test_token_files_give_every_text_back_in_order(spark):
