@@ -5,13 +5,16 @@ from __future__ import annotations
 
 import hashlib
 import os
+import zlib
 from collections.abc import Iterable, Iterator
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from possum.llm import chat, decontamination, language_id, near_duplicates, quality_classifier, quality_rules, source_mixing, token_files, url_filter, word_pieces
+from possum.llm import chat, decontamination, language_id, near_duplicates, packing, quality_classifier, quality_rules, source_mixing, token_files, url_filter, word_pieces
 from possum.llm.tables import broadcast_if_small, written
 from possum.session import run_dir
 
@@ -19,6 +22,8 @@ from possum.session import run_dir
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
+END_OF_PACKED_TEXT = 1
+SEQUENCE_LENGTH = 2048
 
 URL_RULES = [
     url_filter.Rule("block", "net/"),
@@ -119,6 +124,26 @@ def count_word_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     return word_pieces.count_pieces(table(spark, tables_dir, "documents"), tokenizer_file(WORD_TOKENIZER))
 
 
+def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every piece of every document lies in the packed training sequences, with the
+    checksum of its token ids as 32-bit integers."""
+    docs = table(spark, tables_dir, "documents")
+    packed = packing.pack(docs, tokenizer_file(BYTE_TOKENIZER), END_OF_PACKED_TEXT, SEQUENCE_LENGTH)
+    return packed.select("doc_id", "start", "length", checksum("ids", "length").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def checksum(ids: str, n: str) -> Column:
+    """The CRC-32 of ``n`` token ids of any width as little-endian 32-bit integers."""
+
+    @F.pandas_udf("long")
+    def of(values: pd.Series, counts: pd.Series) -> pd.Series:
+        return pd.Series([
+            zlib.crc32(np.frombuffer(x, f"<u{len(x) // k}").astype("<u4").tobytes()) if k else 0 for x, k in zip(values, counts)
+        ], dtype="int64")
+
+    return of(ids, n)
+
+
 def format_turns(turns: DataFrame) -> DataFrame:
     """Format all conversations of ``turns`` for training, read them back from the tokens,
     and digest each: its turns, the text to learn, and the length of the formatted string."""
