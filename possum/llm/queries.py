@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from possum.llm import chat, decontamination, language_id, near_duplicates, packing, quality_classifier, quality_rules, source_mixing, token_files, url_filter, word_pieces
+from possum.llm import chat, decontamination, language_id, near_duplicates, packing, quality_classifier, quality_rules, source_mixing, token_files, url_filter, whitening, word_pieces
 from possum.llm.tables import broadcast_if_small, written
 from possum.session import run_dir
 
@@ -24,6 +24,7 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 END_OF_PACKED_TEXT = 1
 SEQUENCE_LENGTH = 2048
+COMPONENTS = 16
 
 URL_RULES = [
     url_filter.Rule("block", "net/"),
@@ -144,6 +145,29 @@ def checksum(ids: str, n: str) -> Column:
     return of(ids, n)
 
 
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usable embedding on the 16 largest components, one row per component, from
+    vectors rounded to steps of 1/64."""
+    rows = table(spark, tables_dir, "embeddings").where(whitening.usable(F.col("embedding")))
+    vectors = rows.select(
+        F.col("vec_id").cast("long").alias("vec_id"), whitening.as_whole_numbers(F.col("embedding"), 64, 1_000_000).alias("x")
+    )
+    model = whitening.fit(vectors, COMPONENTS)
+    if model is None:
+        return spark.createDataFrame([], WHITENED)
+    shares = F.array(*[F.lit(float(e / model.trace)) for e in model.eigenvalues])
+    white = whitening.whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return white.select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation",
+        "whitened", F.get(shares, F.col("place")).alias("explained"), F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+WHITENED = (
+    "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+)
+
+
 def format_turns(turns: DataFrame) -> DataFrame:
     """Format all conversations of ``turns`` for training, read them back from the tokens,
     and digest each: its turns, the text to learn, and the length of the formatted string."""

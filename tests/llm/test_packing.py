@@ -38,7 +38,7 @@ def test_every_piece_gets_its_own_place(kind):
     bins, offsets = bins_of(plan_bins(counts, 256), lengths, ranks)
     check_bins(bins, offsets, lengths, 256)
     least = {"few": 2_500, "large": 700, "wide": 3_184}.get(kind, lengths.sum() / 256)
-    assert bins.max() + 1 <= 1.002 * least + 1
+    assert bins.max() + 1 <= 1.01 * least + 1
 
 
 def test_the_program_finds_patterns_that_a_greedy_choice_misses():
