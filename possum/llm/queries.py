@@ -6,6 +6,7 @@ from __future__ import annotations
 import hashlib
 import os
 import zlib
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from possum.llm import chat, decontamination, language_id, near_duplicates, packing, quality_classifier, quality_rules, source_mixing, token_files, url_filter, whitening, word_pieces
+from possum.llm import chat, conversation_repair, decontamination, language_id, near_duplicates, packing, quality_classifier, quality_rules, source_mixing, token_files, url_filter, whitening, word_pieces
 from possum.llm.tables import broadcast_if_small, written
 from possum.session import run_dir
 
@@ -168,6 +169,60 @@ WHITENED = (
 )
 
 
+def repair_turns(turns: DataFrame) -> DataFrame:
+    """What is wrong in each conversation of ``turns``, the cheapest edits that mend it, and a
+    digest of the result."""
+    edits = conversation_repair.repair(turns)
+    names = ["conv_id", "gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit", "repaired_sha256"]
+    columns = ["conv_id", "turn", "role", "fault", "edit", "new_role", "text"]
+    costs = {"K": 0, "R": 2, "D": 3, "I": 2}
+
+    class Report:
+        """The running report of one conversation; only its audit grows with it."""
+
+        def __init__(self, conv_id: int | None):
+            self.conv_id, self.turns, self.faults, self.illegal, self.cost = conv_id, [], Counter(), 0, 0
+            self.initial, self.audit, self.digest, self.joined = None, [], hashlib.sha256(), ""
+
+        def add(self, turn, role, fault, edit, new_role, text) -> None:
+            self.audit.append(edit)
+            self.cost += costs[edit] + (fault == "truncated" and edit != "D")
+            if edit != "I":
+                self.faults[fault] += 1
+                self.illegal += self.initial is not None and self.initial + role[:1] not in ("su", "ua", "au")
+                self.initial = role[:1]
+                if turn is not None:  # turns rise: the first, the last, and how many differ
+                    first, last, n = self.turns or (turn, None, 0)
+                    self.turns = (first, turn, n + (turn != last))
+            if edit != "D":
+                self.digest.update(f"{self.joined}{new_role}:{text}".encode())
+                self.joined = "\n"
+
+        def row(self) -> pa.RecordBatch:
+            first, last, n = self.turns or (0, -1, 0)
+            counts = [last - first + 1 - n, *(self.faults[f] for f in ("blank", "duplicate", "truncated")), self.illegal, self.cost]
+            values = [self.conv_id, *counts, "".join(self.audit), self.digest.hexdigest()]
+            kinds = [pa.int64()] * 7 + [pa.string()] * 2
+            return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, kinds)], names)
+
+    def report(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current = None
+        for batch in batches:
+            for conv_id, *edit in zip(*(batch[c].to_pylist() for c in columns)):
+                if current is None or conv_id != current.conv_id:
+                    if current:
+                        yield current.row()
+                    current = Report(conv_id)
+                current.add(*edit)
+        if current:
+            yield current.row()
+
+    ordered = edits.repartition("conv_id").sortWithinPartitions("conv_id", "place", "step")
+    return ordered.select(*columns).mapInArrow(
+        report, ", ".join(f"{n} {'string' if n in ('audit', 'repaired_sha256') else 'long'}" for n in names)
+    )
+
+
 def format_turns(turns: DataFrame) -> DataFrame:
     """Format all conversations of ``turns`` for training, read them back from the tokens,
     and digest each: its turns, the text to learn, and the length of the formatted string."""
