@@ -14,9 +14,11 @@ from collections import Counter
 import numpy as np
 
 # The program ends when no more than this share of its bins could still be saved, or
-# after this many patterns in a row that save nothing.
+# after this many patterns in a row that save nothing, or this many knapsacks. Its bins
+# hold all pieces at any time; more work only saves bins.
 GAP = 0.0005
 MAX_IDLE = 200
+MAX_KNAPSACKS = 2_000
 COLUMNS_PER_KNAPSACK = 25
 SMALL = 1e-9
 
@@ -66,6 +68,23 @@ def best_patterns(prices: np.ndarray, size: int) -> tuple[float, list[Counter]]:
     return float(value[size]), patterns
 
 
+def inverse_of_greedy(patterns: list[Counter], ends: list[int], row: dict[int, int]) -> np.ndarray:
+    """The inverse of the matrix with ``patterns`` as columns and lengths as rows. Each pattern
+    uses up a length that no later one holds, so one substitution gives it row by row."""
+    users: dict[int, list[tuple[int, int]]] = {}
+    for i, pattern in enumerate(patterns):
+        for length, k in pattern.items():
+            users.setdefault(length, []).append((i, k))
+    inverse = np.zeros((len(ends), len(ends)))
+    for i, length in enumerate(ends):
+        inverse[i, row[length]] = 1
+        for earlier, k in users[length]:
+            if earlier != i:
+                inverse[i] -= k * inverse[earlier]
+        inverse[i] /= patterns[i][length]
+    return inverse
+
+
 def solve(counts: np.ndarray, size: int) -> tuple[list[Counter], np.ndarray]:
     """Patterns and how often to use each, a fraction too, so that each length is used as
     often as ``counts`` (per length, from 0) says, in nearly as few bins as possible."""
@@ -78,9 +97,11 @@ def solve(counts: np.ndarray, size: int) -> tuple[list[Counter], np.ndarray]:
         out[[row[n] for n in pattern]] = list(pattern.values())
         return out
 
-    inverse = np.linalg.inv(np.array([column(p) for p in patterns]).T) if patterns else np.zeros((0, 0))
+    inverse = inverse_of_greedy(patterns, ends, row)
     prices, least, idle = inverse.sum(0), float(counts @ np.arange(len(counts))) / size, 0
-    while patterns and uses.sum() > (1 + GAP) * least and idle < MAX_IDLE:
+    for _ in range(MAX_KNAPSACKS):
+        if not patterns or uses.sum() <= (1 + GAP) * least or idle >= MAX_IDLE:
+            break
         by_length = np.full(size + 1, -1.0)
         by_length[lengths] = prices
         value, found = best_patterns(by_length, size)
