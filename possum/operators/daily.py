@@ -21,7 +21,11 @@ _SALE_PARTS = ("year", "month", "day")
 
 def daily_revenue_by_location(lines: DataFrame) -> DataFrame:
     """Revenue, distinct receipts and units per sale date and location."""
-    unique = first_arrivals(lines, *_SALE_PARTS, "location", "receipt_id", "quantity", "unit_price")
+    return daily_sales(first_arrivals(lines, *_SALE_PARTS, "location", "receipt_id", "quantity", "unit_price"))
+
+
+def daily_sales(unique: DataFrame) -> DataFrame:
+    """The same for lines that are each there once."""
     return unique.groupBy(sale_date().alias("sale_date"), "location").agg(
         F.sum(amount()).alias("revenue"),
         F.countDistinct("receipt_id").alias("receipts"),

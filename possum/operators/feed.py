@@ -161,6 +161,46 @@ def keyed_by_source(loaded: DataFrame) -> DataFrame:
     )
 
 
+# Which version of a line counts: one of the receipt lines before one of the feed, then the
+# latest, then the smallest line_id.
+ORIGIN = ["from_feed", "arrived_at", "line_id"]
+
+
+def version_order(prefix: str = "") -> Column:
+    """Larger for the version of a line that counts, from the ORIGIN columns."""
+    from_feed, arrived_at, line_id = (F.col(prefix + c) for c in ORIGIN)
+    return F.struct(~from_feed, arrived_at, -F.coalesce(line_id, F.lit(0)))
+
+
+def lines_with_origin(lines: DataFrame) -> DataFrame:
+    """``one_row_per_key`` of the receipt lines with its ORIGIN columns."""
+    sent = lines.select(*LINE_KEY, *SALE_COLUMNS, F.lit(False).alias("from_feed"), F.col("ingested_at").alias("arrived_at"), "line_id")
+    row = F.max_by(F.struct(*SALE_COLUMNS, *ORIGIN), version_order()).alias("_row")
+    return sent.groupBy(*LINE_KEY).agg(row).select(*LINE_KEY, "_row.*")
+
+
+def feed_with_origin(feed: DataFrame) -> DataFrame:
+    """The loadable feed lines with the key of receipt lines and their ORIGIN columns."""
+    key = [F.col(c).alias(k) for c, k in zip(FEED_KEY, LINE_KEY)]
+    return classify_lines(feed).where(F.col("status") == "loaded").select(
+        *key, *typed_fields(), F.lit(True).alias("from_feed"), F.col("received_at").alias("arrived_at"),
+        F.lit(None).cast("long").alias("line_id"),
+    )
+
+
+def newer_versions(incoming: DataFrame, saved: DataFrame) -> DataFrame:
+    """Rows of ``incoming`` whose line ``saved`` lacks or has in a version that no longer counts."""
+    known = saved.select(*LINE_KEY, *[F.col(c).alias(f"saved_{c}") for c in ORIGIN])
+    newer = F.col("saved_from_feed").isNull() | (version_order() > version_order("saved_"))
+    return incoming.join(known, LINE_KEY, "left").where(newer).select(*incoming.columns)
+
+
+def replaced_deliveries(saved: DataFrame, feed: DataFrame) -> DataFrame:
+    """Saved feed lines of files that ``feed`` delivers again, later."""
+    latest = feed.groupBy(F.col("file_name").alias("source_file")).agg(F.max("received_at").alias("latest"))
+    return saved.where("from_feed").join(latest, "source_file").where("latest > arrived_at").drop("latest")
+
+
 def merge_feed_into_lines(lines: DataFrame, loaded: DataFrame) -> DataFrame:
     """Upsert loaded feed lines into receipt lines keyed by (source_file,
     source_line): an existing key keeps its sale columns, a new key takes the
@@ -233,3 +273,10 @@ UNION ALL
 SELECT n.file_name AS source_file, n.line_no AS source_line, n.* EXCLUDE (file_name, line_no) FROM n
 WHERE NOT EXISTS (SELECT 1 FROM e WHERE e.source_file = n.file_name AND e.source_line = n.line_no)
 """
+
+REFRESH_DAILY_SALES_SQL = f"""
+SELECT try_cast(format('{{:04d}}-{{:02d}}-{{:02d}}', year, month, day) AS DATE) AS sale_date, location,
+       CAST(sum(quantity * unit_price) AS BIGINT) AS revenue, count(DISTINCT receipt_id) AS receipts,
+       CAST(sum(quantity) AS BIGINT) AS units
+FROM ({MERGE_FEED_INTO_LINES_SQL}) GROUP BY ALL
+"""

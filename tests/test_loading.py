@@ -5,9 +5,11 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 import tempfile
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -22,6 +24,7 @@ CASES = [
     ("quarantine_pos_feed", feed.QUARANTINE_POS_FEED_SQL),
     ("feed_load_audit", feed.FEED_LOAD_AUDIT_SQL),
     ("merge_feed_into_lines", feed.MERGE_FEED_INTO_LINES_SQL),
+    ("refresh_daily_sales", feed.REFRESH_DAILY_SALES_SQL),
     ("dedupe_receipt_lines", quality.DEDUPE_RECEIPT_LINES_SQL),
     ("enrich_receipt_lines", quality.ENRICH_RECEIPT_LINES_SQL),
     ("receipt_summary", receipts.RECEIPT_SUMMARY_SQL),
@@ -138,3 +141,45 @@ def test_numbers_accept_padding_and_reject_full_width_digits(spark):
     assert [(r.line_no, r.month, r.day, r.unit_price) for r in loaded] == [(1, 6, 1, 120)]
     reasons = {r.line_no: r.reason for r in feed.quarantine_pos_feed(raw).collect()}
     assert reasons == {2: "bad_number", 3: "bad_number", 4: "field_count"}
+
+
+def tables_with(folder: str, **tables: pa.Table) -> str:
+    """A folder with these tables in place of those of ``folder``."""
+    out = tempfile.mkdtemp(prefix="possum-tables-")
+    for name in ("receipt_lines", "pos_feed"):
+        path = os.path.join(out, f"{name}.parquet")
+        if name in tables:
+            pq.write_table(tables[name], path)
+        else:
+            shutil.copy(os.path.join(folder, f"{name}.parquet"), path)
+    return out
+
+
+def test_daily_sales_are_the_same_in_any_order_of_files_and_after_a_stop(spark, odd, monkeypatch):
+    raw = pq.read_table(os.path.join(odd, "pos_feed.parquet"))
+    even_days = pc.match_substring_regex(raw["file_name"], "^pos_[0-9]+[02468]_")
+    assert 0 < pc.sum(even_days).as_py() < raw.num_rows
+    parts = [tables_with(odd, pos_feed=raw.filter(mask)) for mask in (even_days, pc.invert(even_days))]
+    whole = rows_of(loading.refresh_daily_sales(spark, odd))
+    for order in (parts, parts[::-1]):
+        out = tempfile.mkdtemp(prefix="possum-daily-")
+        loading.refresh_daily_sales(spark, order[0], out)
+        with monkeypatch.context() as patched:  # stopped after the lines are merged
+            patched.setattr(loading, "_daily_table", None)
+            with pytest.raises(TypeError):
+                loading.refresh_daily_sales(spark, order[1], out)
+        assert rows_of(loading.refresh_daily_sales(spark, order[1], out)) == whole
+    saved = {f: os.stat(os.path.join(d, f)).st_mtime_ns for d, _, files in os.walk(os.path.join(out, "daily")) for f in files}
+    assert rows_of(loading.refresh_daily_sales(spark, order[1], out)) == whole
+    assert saved == {f: os.stat(os.path.join(d, f)).st_mtime_ns for d, _, files in os.walk(os.path.join(out, "daily")) for f in files}
+
+
+def test_merged_lines_take_later_versions(spark, odd):
+    """A line that arrives again replaces the saved one; a line of the feed gives way to one of the table."""
+    lines = pq.read_table(os.path.join(odd, "receipt_lines.parquet"))
+    out = tempfile.mkdtemp(prefix="possum-merge-")
+    few = lines.filter(pc.less(lines["ingested_at"], pa.scalar(dt.datetime(2015, 12, 1, tzinfo=dt.timezone.utc)).cast(lines["ingested_at"].type)))
+    assert 0 < few.num_rows < lines.num_rows
+    loading.merge_feed_into_lines(spark, tables_with(odd, receipt_lines=few), out)
+    got = rows_of(loading.merge_feed_into_lines(spark, odd, out))
+    assert got == rows_of(loading.merge_feed_into_lines(spark, odd))

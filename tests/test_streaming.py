@@ -5,6 +5,7 @@ whether or not the stream is stopped and restarted on the way."""
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 import pyarrow.compute as pc
@@ -125,7 +126,7 @@ def test_a_first_batch_without_results_and_a_restart(spark, odd, name):
     table = "pos_feed" if name == "stream_load_feed" else "receipt_lines"
     tables = tempfile.mkdtemp(prefix="possum-tables-")
     for other in ("segment_rules", "flavor_rules"):
-        os.link(os.path.join(odd, f"{other}.parquet"), os.path.join(tables, f"{other}.parquet"))
+        shutil.copy(os.path.join(odd, f"{other}.parquet"), tables)
     source = os.path.join(tables, f"{table}.parquet")
     os.mkdir(source)
     rows = pq.read_table(os.path.join(odd, f"{table}.parquet"))
