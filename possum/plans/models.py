@@ -10,13 +10,17 @@ from __future__ import annotations
 
 import logging
 import os
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from possum.operators import learning, mining
+from possum.functions.columns import sale_date
+from possum.operators import learning, mining, orders, suggestions
 from possum.plans.inputs import lines as _lines
 from possum.plans.inputs import segment_rules as _rules
 from possum.session import checkpointed, run_dir
+from possum.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -44,6 +48,33 @@ def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mining.product_recommendations(_lines(spark, tables_dir))
 
 
+def basket_recommendation_hit_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out hit rate of product suggestions per ranking and length of the list."""
+    return suggestions.basket_recommendation_hit_rate(_lines(spark, tables_dir))
+
+
+def rice_ball_order_forecast(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rice balls of each product that each store will sell per day, tried on the last 28 days.
+
+    ``out_dir/next_days`` gets the forecast for the seven days after the latest sale, and
+    ``out_dir/backtest`` the mean squared error of each setting tried on training days."""
+    out_dir = out_dir or run_dir(spark, "rice_ball_orders")
+    lines = _lines(spark, tables_dir)
+    first, last = lines.agg(F.min(sale_date()), F.max(sale_date())).first()
+    if first is None:
+        return spark.createDataFrame([], "site STRING, jan_code STRING, sale_date DATE, units BIGINT, expected_units DOUBLE")
+    daily = checkpointed(orders.daily_units(lines, read_table(spark, tables_dir, "receipt_sites")))
+    ahead, _ = orders.forecast(daily, first, last, 7)
+    ahead.write.mode("overwrite").parquet(os.path.join(out_dir, "next_days"))
+    cut = last - timedelta(days=orders.TEST_DAYS)
+    tested, errors = orders.forecast(daily.where(F.col("sale_date") <= F.lit(cut)), min(first, cut), cut, orders.TEST_DAYS)
+    spark.createDataFrame(errors, "pull_days INT, squared_error DOUBLE").coalesce(1).write.mode("overwrite").parquet(
+        os.path.join(out_dir, "backtest")
+    )
+    sold = tested.join(daily, ["site", "jan_code", "sale_date"], "left")
+    return sold.select("site", "jan_code", "sale_date", F.coalesce("units", F.lit(0)).alias("units"), "expected_units")
+
+
 def buyer_sex_classifier(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train on receipts ending 0-7, score those ending 8-9, save the model
     and the test accuracy."""

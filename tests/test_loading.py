@@ -14,7 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from possum.operators import feed, quality, receipts, stores
+from possum.operators import feed, quality, receipts, repair, stores
 from possum.plans import loading
 from possum.sources.tables import read_pos_feed
 from tests.conftest import assert_same_rows, duck, rows_of
@@ -24,6 +24,7 @@ CASES = [
     ("quarantine_pos_feed", feed.QUARANTINE_POS_FEED_SQL),
     ("feed_load_audit", feed.FEED_LOAD_AUDIT_SQL),
     ("merge_feed_into_lines", feed.MERGE_FEED_INTO_LINES_SQL),
+    ("repair_receipt_lines", repair.REPAIR_RECEIPT_LINES_SQL),
     ("refresh_daily_sales", feed.REFRESH_DAILY_SALES_SQL),
     ("dedupe_receipt_lines", quality.DEDUPE_RECEIPT_LINES_SQL),
     ("enrich_receipt_lines", quality.ENRICH_RECEIPT_LINES_SQL),
@@ -183,3 +184,12 @@ def test_merged_lines_take_later_versions(spark, odd):
     loading.merge_feed_into_lines(spark, tables_with(odd, receipt_lines=few), out)
     got = rows_of(loading.merge_feed_into_lines(spark, odd, out))
     assert got == rows_of(loading.merge_feed_into_lines(spark, odd))
+
+
+def test_repairing_repaired_lines_changes_nothing(spark, odd):
+    out = tempfile.mkdtemp(prefix="possum-repair-")
+    first = rows_of(loading.repair_receipt_lines(spark, odd, out))
+    counts = {r.column_name: r.repaired for r in spark.read.parquet(os.path.join(out, "repairs")).collect()}
+    assert counts == {c: sum(c in r[-1] for r in first) for c in repair.REPAIRED} and min(counts.values()) > 0
+    again = repair.repair_receipt_lines(spark.read.parquet(os.path.join(out, "lines")).drop("repairs"))
+    assert again.where("size(repairs) > 0").count() == 0 and again.count() == len(first)
