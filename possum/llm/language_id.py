@@ -30,15 +30,22 @@ OWN_SHARE = 0.999
 EDGE = "\x01" * (ORDER - 1)
 
 
+# Codes without letters, which rare scripts beyond the 16-bit codes take in turn.
+SPARE_CODES = range(0xE000, 0xF900)
+
+
+def small_letter(code: int) -> int:
+    """The code of a small letter for a letter, 0 for any other character."""
+    if not chr(code).isalpha():
+        return 0
+    small = chr(code).lower()
+    small = ord(small) if len(small) == 1 else code
+    return small if small < 1 << LETTER_BITS else SPARE_CODES[small % len(SPARE_CODES)]
+
+
 def letter_table() -> np.ndarray:
-    """Code point to small letter, 0 for other characters. Letters from 65535 on share a code."""
-    table = np.zeros(1 << LETTER_BITS, np.uint64)
-    for code in range(len(table) - 1):
-        if chr(code).isalpha():
-            small = chr(code).lower()
-            table[code] = ord(small) if len(small) == 1 else code
-    table[-1] = len(table) - 1
-    return table
+    """``small_letter`` of all 16-bit codes."""
+    return np.array([small_letter(code) for code in range(1 << LETTER_BITS)], np.uint64)
 
 
 def letter_runs(texts: list[str | None], table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -47,6 +54,10 @@ def letter_runs(texts: list[str | None], table: np.ndarray) -> tuple[np.ndarray,
     joined = "".join(f"{EDGE}{text or ''} " for text in texts)
     code = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)
     letter = table[np.minimum(code, len(table) - 1)]
+    beyond = np.flatnonzero(code >= len(table))
+    if len(beyond):
+        rare, at = np.unique(code[beyond], return_inverse=True)
+        letter[beyond] = np.array([small_letter(c) for c in rare.tolist()], np.uint64)[at]
     text = np.repeat(np.arange(len(texts)), [len(text or "") + len(EDGE) + 1 for text in texts])
     kept = letter > 0
     kept[1:] |= kept[:-1] & (letter[1:] == 0)  # the end of a word

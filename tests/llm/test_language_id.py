@@ -5,6 +5,7 @@ import random
 import numpy as np
 
 from possum.llm import language_id
+from tests.llm.cases import SENTENCE, documents
 
 # Syllables of two made-up languages.
 SYLLABLES = {"north": "ka ru mi to shi na".split(), "south": "ble vor st ein gra üf".split()}
@@ -51,3 +52,11 @@ def test_texts_unlike_their_best_language_are_foreign(spark):
     other = spark.createDataFrame([(0, own[0][1]), (1, texts("south", 1, 0)[0])], "doc_id long, text string")
     marked = language_id.mark_foreign(language_id.identify(other, models), known).orderBy("doc_id").collect()
     assert [r.foreign for r in marked] == [False, True]
+
+
+def test_texts_without_letters_have_no_language(spark):
+    rows = [(1, SENTENCE, "en", "a"), (2, "\U0001F600 \U0001F680", "en", "a"), (3, "12 \u0301 !?", "en", "a"), (4, "\U00010400\U00010401", "en", "a")]
+    docs = documents(spark, rows)
+    found = {r.doc_id: r.lang_pred for r in language_id.identify(docs, language_id.learn(docs.where("doc_id = 1"))).collect()}
+    assert found == {1: "en", 2: "und", 3: "und", 4: "en"}
+    assert language_id.small_letter(0x10400) != language_id.small_letter(0x10401)
