@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from possum.operators import approx, baskets, daily, products, quality, receipts, stores
+from possum.operators import approx, baskets, daily, products, quality, receipts, sales_times, stores
 from possum.plans.inputs import flavor_rules as _flavors
 from possum.plans.inputs import lines as _lines
 from possum.plans.inputs import segment_rules as _rules
@@ -226,3 +226,25 @@ def weekly_segment_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 def price_change_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Units sold per day before and after every price change of a product."""
     return stores.price_change_effect(_lines(spark, tables_dir))
+
+
+def price_at_sale(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The price in force at every sale, and the sales at an outdated price."""
+    return sales_times.price_at_sale(_lines(spark, tables_dir))
+
+
+def receipt_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The single visits behind receipt numbers that a store used again."""
+    return sales_times.receipt_visits(_lines(spark, tables_dir), read_table(spark, tables_dir, "receipt_sites"))
+
+
+def revenue_report_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each day's revenue grows as late lines arrive."""
+    return sales_times.revenue_report_revisions(_lines(spark, tables_dir))
+
+
+def delivery_delay_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late each store's export files arrive, and how many never came."""
+    return sales_times.delivery_delay_by_site(
+        read_table(spark, tables_dir, "pos_feed"), read_table(spark, tables_dir, "feed_files")
+    )

@@ -82,6 +82,14 @@ RECEIPT_SITES_SCHEMA = T.StructType(
     ]
 )
 
+FEED_FILES_SCHEMA = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("site", T.StringType()),
+        T.StructField("due_at", T.TimestampType()),
+    ]
+)
+
 # Loaded feed lines: their origin, then the 20 sale fields.
 LOADED_FEED_SCHEMA = T.StructType(
     [
@@ -97,6 +105,7 @@ TABLE_SCHEMAS = {
     "segment_rules": SEGMENT_RULES_SCHEMA,
     "flavor_rules": FLAVOR_RULES_SCHEMA,
     "receipt_sites": RECEIPT_SITES_SCHEMA,
+    "feed_files": FEED_FILES_SCHEMA,
 }
 
 # Sale columns that hold numbers; an export field for these must be empty or

@@ -12,7 +12,7 @@ import duckdb
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-PROJECT_TABLES = ("receipt_lines", "pos_feed", "segment_rules", "flavor_rules", "receipt_sites")
+PROJECT_TABLES = ("receipt_lines", "pos_feed", "segment_rules", "flavor_rules", "receipt_sites", "feed_files")
 
 
 def data_root() -> str:
