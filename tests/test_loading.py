@@ -14,7 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from possum.operators import feed, quality, receipts, repair, stores
+from possum.operators import feed, quality, receipts, repair, segment_days, stores
 from possum.plans import loading
 from possum.sources.tables import read_pos_feed
 from tests.conftest import assert_same_rows, duck, rows_of
@@ -24,6 +24,7 @@ CASES = [
     ("quarantine_pos_feed", feed.QUARANTINE_POS_FEED_SQL),
     ("feed_load_audit", feed.FEED_LOAD_AUDIT_SQL),
     ("merge_feed_into_lines", feed.MERGE_FEED_INTO_LINES_SQL),
+    ("segment_receipts_any_period", segment_days.SEGMENT_RECEIPTS_ANY_PERIOD_SQL),
     ("repair_receipt_lines", repair.REPAIR_RECEIPT_LINES_SQL),
     ("refresh_daily_sales", feed.REFRESH_DAILY_SALES_SQL),
     ("dedupe_receipt_lines", quality.DEDUPE_RECEIPT_LINES_SQL),
@@ -147,7 +148,7 @@ def test_numbers_accept_padding_and_reject_full_width_digits(spark):
 def tables_with(folder: str, **tables: pa.Table) -> str:
     """A folder with these tables in place of those of ``folder``."""
     out = tempfile.mkdtemp(prefix="possum-tables-")
-    for name in ("receipt_lines", "pos_feed"):
+    for name in ("receipt_lines", "pos_feed", "segment_rules"):
         path = os.path.join(out, f"{name}.parquet")
         if name in tables:
             pq.write_table(tables[name], path)
@@ -193,3 +194,13 @@ def test_repairing_repaired_lines_changes_nothing(spark, odd):
     assert counts == {c: sum(c in r[-1] for r in first) for c in repair.REPAIRED} and min(counts.values()) > 0
     again = repair.repair_receipt_lines(spark.read.parquet(os.path.join(out, "lines")).drop("repairs"))
     assert again.where("size(repairs) > 0").count() == 0 and again.count() == len(first)
+
+
+def test_saved_segment_days_take_later_lines(spark, odd):
+    lines = pq.read_table(os.path.join(odd, "receipt_lines.parquet"))
+    out, middle = tempfile.mkdtemp(prefix="possum-days-"), pc.quantile(pc.cast(lines["ingested_at"], "int64"), 0.5)[0].as_py()
+    early = lines.filter(pc.less_equal(pc.cast(lines["ingested_at"], "int64"), int(middle)))
+    loading.segment_receipts_any_period(spark, tables_with(odd, receipt_lines=early), out)
+    whole = rows_of(loading.segment_receipts_any_period(spark, odd))
+    for _ in range(2):
+        assert rows_of(loading.segment_receipts_any_period(spark, odd, out)) == whole
