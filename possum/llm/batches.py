@@ -13,7 +13,8 @@ PIECE_BYTES = 4 << 20
 
 def pieces(batches: Iterable[pa.RecordBatch], column: str, limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in order, in pieces whose ``column`` (text or binary) holds
-    about ``limit`` bytes. One longer value is a piece of its own, whole."""
+    about ``limit`` bytes. One longer value is a piece of its own, whole. After the last one,
+    memory that Arrow holds back goes to the system, as Spark keeps idle workers alive."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -25,3 +26,4 @@ def pieces(batches: Iterable[pa.RecordBatch], column: str, limit: int = PIECE_BY
             to = max(at + 1, int(np.searchsorted(ends, done + limit, side="right")))
             yield batch.slice(at, to - at)
             at = to
+    pa.default_memory_pool().release_unused()
