@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from possum.operators import approx, baskets, daily, products, quality, receipts, sales_times, stores
+from possum.operators import approx, baskets, daily, products, quality, receipts, sales_times, store_gaps, stores
 from possum.plans.inputs import flavor_rules as _flavors
 from possum.plans.inputs import lines as _lines
 from possum.plans.inputs import segment_rules as _rules
@@ -243,6 +243,11 @@ def revenue_report_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales_times.revenue_report_revisions(_lines(spark, tables_dir))
 
 
+def store_category_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each store sells per category against stores of the same type."""
+    return store_gaps.store_category_gaps(_lines(spark, tables_dir), read_table(spark, tables_dir, "receipt_sites"))
+
+
 def delivery_delay_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How late each store's export files arrive, and how many never came."""
     return sales_times.delivery_delay_by_site(
