@@ -70,7 +70,7 @@ def receipt_basket_features(lines: DataFrame) -> DataFrame:
     )
 
 
-def buyer_sex_pipeline(seed: int = 42) -> Pipeline:
+def buyer_sex_pipeline() -> Pipeline:
     return Pipeline(
         stages=[
             CountVectorizer(inputCol="groups", outputCol="group_counts", minDF=1.0, binary=True),
@@ -85,10 +85,10 @@ def buyer_sex_pipeline(seed: int = 42) -> Pipeline:
     )
 
 
-def train_buyer_sex_classifier(lines: DataFrame, seed: int = 42):
+def train_buyer_sex_classifier(lines: DataFrame):
     """Fit the classifier on training receipts; returns (model, features)."""
     features = checkpointed(receipt_basket_features(lines).where(F.col("label_sex").isNotNull()))
-    model = buyer_sex_pipeline(seed).fit(features.where(is_train_receipt()))
+    model = buyer_sex_pipeline().fit(features.where(is_train_receipt()))
     return model, features
 
 

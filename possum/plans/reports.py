@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from possum.functions.segments import FlavorRules, SegmentRules
 from possum.operators import baskets, feed, reshape, sales, spend, timing
+from possum.schema import SALE_COLUMNS
 from possum.session import run_dir, shared_dir
 from possum.sources.tables import (
     read_flavor_rules,
@@ -241,11 +242,17 @@ def reports_from_exports(
     Returns the written text: ``report`` and ``line``."""
     out_dir = out_dir or run_dir(spark, "reports")
     refuse_overwrite(spark, out_dir, exports_dir, tables_dir)
-    shared_dir(spark)  # checkpoint() below writes to the shared folder
-    parsed = feed.classify_text(read_lines(spark, exports_dir, "line")).checkpoint()
+    shared_dir(spark)  # the reports write checkpoints to the shared folder
+    typed = [F.when(F.col("status") == "loaded", c).alias(n) for n, c in zip(SALE_COLUMNS, feed.typed_fields())]
+    text = feed.classify_text(read_lines(spark, exports_dir, "line"))
+    text = text.select("status", "reason", F.when(F.col("status") == "quarantined", F.col("line")).alias("line"), *typed)
+    # Parsed once, into columns, of which each report reads only its own.
+    parsed_path = run_dir(spark, "export-lines")
+    text.write.parquet(parsed_path)
+    parsed = spark.read.schema(text.schema).parquet(parsed_path)
     bad = parsed.where("status = 'quarantined'").select("line", "reason")
     bad.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
-    good = parsed.where("status = 'loaded'").select(*feed.typed_fields())
+    good = parsed.where("status = 'loaded'").select(*SALE_COLUMNS)
     counts = write_all_reports(ReportInputs.load(spark, tables_dir, good), out_dir)
     texts = [
         read_lines(spark, os.path.join(out_dir, name), "line").select(F.lit(name).alias("report"), "line")
