@@ -5,18 +5,11 @@ micro-batch writes its rows into its own partition with dynamic partition
 overwrite, so when Structured Streaming replays a batch after a stop (it
 replays the same offsets with the same id) the partition is rewritten, not
 appended to: nothing is lost and nothing is written twice.
-
-``Totals`` keeps upserted tables in such a log: a batch writes only the rows it
-changes, and the latest row of a key counts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import reduce
-from operator import and_
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from possum.sources.tables import path_exists
@@ -52,41 +45,12 @@ class BatchLog:
         """All rows written so far."""
         return self.read(spark).drop(BATCH_ID)
 
-    def read_before(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        """Rows of batches earlier than ``batch_id`` (partition pruned), so a
-        replayed batch never sees its own earlier attempt."""
-        return self.read(spark).where(F.col(BATCH_ID) < batch_id)
-
-
-def on_equal_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Semi- or anti-join on ``keys``, in which a null equals a null."""
-    a, b = left.alias("a"), right.alias("b")
-    same = reduce(and_, (F.col(f"a.{k}").eqNullSafe(F.col(f"b.{k}")) for k in keys))
-    return a.join(b, same, how)
-
-
-class Totals:
-    """Running totals per key. Each micro-batch writes the new totals of the keys it
-    changes; a key's latest row is its current total. ``totals`` names the aggregate
-    function that joins two values of each column."""
-
-    def __init__(self, path: str, schema: str, keys: list[str], totals: dict[str, Callable[[str], Column]]):
-        self.log = BatchLog(path, schema)
-        self.keys = keys
-        self.totals = totals
-
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        last = F.max_by(F.struct(*self.totals), F.col(BATCH_ID)).alias("last")
-        return rows.groupBy(*self.keys).agg(last).select(*self.keys, "last.*")
-
-    def add(self, changes: DataFrame, batch_id: int) -> None:
-        earlier = self.log.read_before(changes.sparkSession, batch_id)
-        earlier = self._latest(on_equal_keys(earlier, changes, self.keys, "left_semi"))
-        merged = earlier.unionByName(changes).groupBy(*self.keys)
-        self.log.write(merged.agg(*[join(c).alias(c) for c, join in self.totals.items()]), batch_id)
-
-    def current(self, spark: SparkSession) -> DataFrame:
-        return self._latest(self.log.read(spark))
+    def latest(self, spark: SparkSession, keys: list[str]) -> DataFrame:
+        """The row that each key got last, for logs of rows that replace earlier ones."""
+        rows = self.read(spark)
+        others = [c for c in rows.columns if c not in (*keys, BATCH_ID)]
+        last = F.max_by(F.struct(*others), F.col(BATCH_ID)).alias("last")
+        return rows.groupBy(*keys).agg(last).select(*keys, "last.*")
 
 
 def run_available(query_builder) -> None:
