@@ -185,7 +185,9 @@ def classes_of_texts(signed: DataFrame, texts: DataFrame) -> DataFrame:
     one_each = signed.groupBy("text_id").agg(F.min("doc_id").alias("doc_id"))
     wanted = one_each.join(members.select("text_id").distinct(), "text_id").select("doc_id", "text_id")
     wanted = written(wanted, "texts-to-compare")
-    texts = written(texts.join(broadcast_if_small(wanted), ["doc_id", "text_id"]).select("text_id", "text"), "compared-texts")
+    same_row = texts["doc_id"].eqNullSafe(wanted["doc_id"]) & (texts["text_id"] == wanted["text_id"])
+    texts = texts.join(broadcast_if_small(wanted), same_row, "left_semi")
+    texts = written(texts.select("text_id", "text"), "compared-texts")
     texts = texts.dropDuplicates(["text_id"]) if texts.count() > wanted.count() else texts
 
     links = linked(tried, texts)
@@ -210,6 +212,18 @@ def classes_of_texts(signed: DataFrame, texts: DataFrame) -> DataFrame:
     return classes.withColumnRenamed("node", "text_id")
 
 
+def classify(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """doc_id and text_id of every row of ``docs``, and of every different text its
+    ``component`` and ``first``, its smallest doc_id."""
+    texts = docs.select(F.col("doc_id").cast("long"), F.unhex(F.md5("text")).alias("text_id"), "text")
+    signed = written(texts.mapInArrow(sign, "doc_id long, text_id binary, bands array<long>"), "signed-texts")
+    with_text = signed.where("text_id IS NOT NULL")
+    classes = classes_of_texts(with_text, texts)
+    smallest = with_text.groupBy("text_id").agg(F.min("doc_id").alias("first"))
+    smallest = smallest.join(classes, "text_id", "left").withColumn("component", F.coalesce("component", "text_id"))
+    return signed.select("doc_id", "text_id"), written(smallest, "text-classes")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """doc_id and ``class_id`` for every row of ``docs`` (doc_id, text): the smallest doc_id
     among all documents that are linked to it, directly or through others, by a similarity
@@ -218,27 +232,32 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     Equal texts always share a class, empty ones too. A null text is alone in its class.
     Texts of fewer than SHINGLE words are one shingle. Repeated rows stay repeated; rows
     without a doc_id get the class of their text."""
-    texts = docs.select(F.col("doc_id").cast("long"), F.unhex(F.md5("text")).alias("text_id"), "text")
-    signed = written(texts.mapInArrow(sign, "doc_id long, text_id binary, bands array<long>"), "signed-texts")
-    with_text = signed.where("text_id IS NOT NULL")
-    classes = classes_of_texts(with_text, texts)
-    smallest = with_text.groupBy("text_id").agg(F.min("doc_id").alias("first"))
-    smallest = smallest.join(classes, "text_id", "left").withColumn("component", F.coalesce("component", "text_id"))
-    smallest = written(smallest, "text-classes")
-    named = smallest.groupBy("component").agg(F.min("first").alias("class_id"))
-    by_text = smallest.join(named, "component").select("text_id", "class_id")
-    found = signed.select("doc_id", "text_id").join(by_text, "text_id", "left")
+    rows, texts = classify(docs)
+    named = texts.groupBy("component").agg(F.min("first").alias("class_id"))
+    by_text = texts.join(named, "component").select("text_id", "class_id")
+    found = rows.join(by_text, "text_id", "left")
     return found.select("doc_id", F.when(F.col("text_id").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"))
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each class, that of the smallest doc_id. Of rows with
-    equal doc_id one stays; rows without a doc_id all stay."""
-    classes = written(near_duplicates(docs), "near-duplicates")
-    repeated = written(classes.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1"), "repeated-ids")
-    copies = written(classes.where("doc_id != class_id").select("doc_id").distinct(), "near-duplicate-ids")
-    docs = docs.join(broadcast_if_small(copies), "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one document of each class, that of the smallest doc_id. Rows are told
+    apart by doc_id and text: different texts under one doc_id are different documents, and
+    of texts without a doc_id one of each class stays, too. All null texts stay."""
+    rows, texts = classify(docs)
+    order = F.struct(F.col("first").isNull(), "first", "text_id")
+    best = texts.groupBy("component").agg(F.min_by(F.struct("text_id", "first"), order).alias("best"))
+    placed = rows.join(texts.join(best, "component").select("text_id", "best"), "text_id")
+    stays = (F.col("text_id") == F.col("best.text_id")) & F.col("doc_id").eqNullSafe(F.col("best.first"))
+    copies = written(placed.where(~stays).select("doc_id", "text_id").distinct(), "near-duplicate-rows")
+    repeated = placed.where(stays).groupBy("doc_id", "text_id").count().where("count > 1")
+    repeated = written(repeated.drop("count"), "repeated-rows")
+
+    def same_row(table: DataFrame):
+        same_text = F.unhex(F.md5(docs["text"])) == table["text_id"]
+        return docs["doc_id"].cast("long").eqNullSafe(table["doc_id"]) & same_text
+
+    kept = docs.join(broadcast_if_small(copies), same_row(copies), "left_anti")
     if repeated.isEmpty():
-        return docs
-    once = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return docs.join(repeated, "doc_id", "left_anti").unionByName(once).select(*docs.columns)
+        return kept
+    once = docs.join(broadcast_if_small(repeated), same_row(repeated), "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(broadcast_if_small(repeated), same_row(repeated), "left_anti").unionByName(once)

@@ -89,3 +89,14 @@ def test_pairs_among_pages_of_one_template(spark, monkeypatch):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(docs).collect()}
     assert got == {i: i - i % 2 for i in range(len(texts))}
+
+
+def test_documents_with_shared_or_missing_ids(spark):
+    """Made-up texts: near copies without ids, and different texts under one id."""
+    base = [f"w{i}" for i in range(60)]
+    near, other = " ".join([*base[:-1], "end"]), " ".join(f"o{i}" for i in range(60))
+    rows = [(None, " ".join(base)), (None, near), (None, near), (5, other), (5, "a text of its own"), (7, other), (8, None), (8, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(r.doc_id, r.text) for r in near_duplicates.without_near_duplicates(docs).collect()]
+    assert len(kept) == 5 and {(5, other), (5, "a text of its own"), (8, None)} <= set(kept)
+    assert sum(text in (" ".join(base), near) for _, text in kept) == 1
