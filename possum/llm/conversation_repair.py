@@ -10,7 +10,7 @@ and take their edits by place.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -85,7 +85,7 @@ def cheapest_edits(turns: DataFrame) -> DataFrame:
 
         found = all_rows()
         for first in found:
-            part = [first, *(row for row, _ in zip(found, range(EDITS_PER_BATCH)))]
+            part = [first, *islice(found, EDITS_PER_BATCH - 1)]
             columns = [pa.array(c, t) for c, t in zip(zip(*part), (pa.int64(), pa.int32(), pa.string(), pa.string()))]
             yield pa.RecordBatch.from_arrays(columns, ["place", "step", "edit", "initial"])
 

@@ -6,6 +6,7 @@ import heapq
 import random
 import re
 
+from possum.llm import conversation_repair
 from possum.llm.conversation_repair import repair
 from possum.llm.repair_tables import KINDS, MUST_GO, RepairTables
 from possum.llm.queries import repair_turns
@@ -65,3 +66,10 @@ def test_repaired_turns(spark):
     assert (reports[2].gaps, reports[2].illegal, reports[2].cost, reports[2].audit) == (3, 1, 9, "DDD")
     assert (reports[4].gaps, reports[4].cost) == (0, 2) and set(reports) == set(found)
     assert repair(turns.limit(0)).count() == 0
+
+
+def test_turns_are_kept_where_edits_fill_several_batches(spark, monkeypatch):
+    monkeypatch.setattr(conversation_repair, "EDITS_PER_BATCH", 7)
+    turns = spark.createDataFrame(TURNS, "conv_id long, turn long, role string, text string").where("conv_id = 4")
+    edits = sorted(repair(turns).collect(), key=lambda r: (r.place, r.step))
+    assert [(r.edit, r.turn) for r in edits] == [*(("K", i) for i in range(2_001)), ("I", None)]
