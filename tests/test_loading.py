@@ -14,9 +14,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from possum.operators import feed, quality, receipts, repair, segment_days, stores
+from possum.operators import feed, quality, receipts, repair, repeats, segment_days, stores
 from possum.plans import loading
-from possum.sources.tables import read_pos_feed
+from possum.sources.tables import read_pos_feed, read_receipt_lines
 from tests.conftest import assert_same_rows, duck, rows_of
 
 CASES = [
@@ -204,3 +204,20 @@ def test_saved_segment_days_take_later_lines(spark, odd):
     whole = rows_of(loading.segment_receipts_any_period(spark, odd))
     for _ in range(2):
         assert rows_of(loading.segment_receipts_any_period(spark, odd, out)) == whole
+
+
+def test_only_repeated_lines_are_compared(spark, odd, monkeypatch):
+    lines = read_receipt_lines(spark, odd)
+    repeated = lines.groupBy("line_id").count().where("count > 1").agg(F.sum("count")).first()[0]
+    compared, first_arrivals = [], quality.first_arrivals
+
+    def counted(rows, *columns):
+        compared.append(rows.count())
+        return first_arrivals(rows, *columns)
+
+    monkeypatch.setattr(quality, "first_arrivals", counted)
+    unique = rows_of(quality.dedupe_receipt_lines(lines))
+    assert compared == [repeated] and repeated < lines.count()
+    monkeypatch.setattr(repeats, "REPEATED_KEYS", 3)  # more than that: all lines are compared
+    assert rows_of(quality.dedupe_receipt_lines(lines)) == unique
+    assert compared == [repeated, lines.count()]
