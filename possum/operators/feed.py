@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from possum.operators.repeats import settle_repeats
 from possum.schema import NUMBER_COLUMNS, SALE_COLUMNS, SALE_FIELDS
 
 HEADER_PREFIX = "location,receipt_id,"
@@ -176,7 +177,7 @@ def lines_with_origin(lines: DataFrame) -> DataFrame:
     """``one_row_per_key`` of the receipt lines with its ORIGIN columns."""
     sent = lines.select(*LINE_KEY, *SALE_COLUMNS, F.lit(False).alias("from_feed"), F.col("ingested_at").alias("arrived_at"), "line_id")
     row = F.max_by(F.struct(*SALE_COLUMNS, *ORIGIN), version_order()).alias("_row")
-    return sent.groupBy(*LINE_KEY).agg(row).select(*LINE_KEY, "_row.*")
+    return settle_repeats(sent, LINE_KEY, lambda again: again.groupBy(*LINE_KEY).agg(row).select(*LINE_KEY, "_row.*"))
 
 
 def feed_with_origin(feed: DataFrame) -> DataFrame:

@@ -221,3 +221,10 @@ def test_only_repeated_lines_are_compared(spark, odd, monkeypatch):
     monkeypatch.setattr(repeats, "REPEATED_KEYS", 3)  # more than that: all lines are compared
     assert rows_of(quality.dedupe_receipt_lines(lines)) == unique
     assert compared == [repeated, lines.count()]
+
+
+def test_merging_sorts_only_lines_that_were_sent_again(spark, odd):
+    merged = feed.lines_with_origin(read_receipt_lines(spark, odd))
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert "Union" in plan and "BroadcastHashJoin" in plan
+    assert merged.count() == merged.select("source_file", "source_line").distinct().count()
