@@ -190,10 +190,12 @@ def feed_with_origin(feed: DataFrame) -> DataFrame:
 
 
 def newer_versions(incoming: DataFrame, saved: DataFrame) -> DataFrame:
-    """Rows of ``incoming`` whose line ``saved`` lacks or has in a version that no longer counts."""
+    """Rows of ``incoming`` whose line ``saved`` lacks or has in a version that no longer counts;
+    ``replaces`` tells the latter."""
     known = saved.select(*LINE_KEY, *[F.col(c).alias(f"saved_{c}") for c in ORIGIN])
-    newer = F.col("saved_from_feed").isNull() | (version_order() > version_order("saved_"))
-    return incoming.join(known, LINE_KEY, "left").where(newer).select(*incoming.columns)
+    replaces = F.col("saved_from_feed").isNotNull()
+    newer = ~replaces | (version_order() > version_order("saved_"))
+    return incoming.join(known, LINE_KEY, "left").where(newer).select(*incoming.columns, replaces.alias("replaces"))
 
 
 def replaced_deliveries(saved: DataFrame, feed: DataFrame) -> DataFrame:

@@ -228,3 +228,21 @@ def test_merging_sorts_only_lines_that_were_sent_again(spark, odd):
     plan = merged._jdf.queryExecution().executedPlan().toString()
     assert "Union" in plan and "BroadcastHashJoin" in plan
     assert merged.count() == merged.select("source_file", "source_line").distinct().count()
+
+
+def test_new_feed_lines_are_added_to_the_files_of_their_month(spark, odd):
+    # Made-up export lines for the test.
+    good = "office,R1,2015,6,1,1,0,8,5,0,1,3,name,49,120,2,240,M1,061001,cat"
+    none = pq.read_table(os.path.join(odd, "receipt_lines.parquet")).slice(0, 0)
+    out = tempfile.mkdtemp(prefix="possum-merge-")
+
+    def merge(*rows: tuple) -> tuple[int, set[str]]:
+        given = tables_with(odd, receipt_lines=none, pos_feed=pq.read_table(os.path.join(feed_folder(list(rows)), "pos_feed.parquet")))
+        n = loading.merge_feed_into_lines(spark, given, out).count()
+        return n, {f for _, _, files in os.walk(out) for f in files if f.endswith(".parquet")}
+
+    n, files = merge(("pos_20150601_a.csv", 1, good, 1))
+    more, more_files = merge(("pos_20150602_a.csv", 1, good, 1))
+    assert (n, more) == (1, 2) and files < more_files
+    # A later delivery replaces its line, so the month is written again.
+    assert merge(("pos_20150602_a.csv", 1, good, 2))[0] == 2
