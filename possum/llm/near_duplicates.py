@@ -168,48 +168,45 @@ def compare_classes(held: DataFrame, texts: DataFrame) -> DataFrame:
     return written(found, "text-links")
 
 
-def classes_of_texts(signed: DataFrame, texts: DataFrame) -> DataFrame:
-    """text_id and ``component`` of every different text that has a near duplicate.
+def classes_of_texts(different: DataFrame, texts: DataFrame) -> DataFrame:
+    """text_id and ``component`` of every text of ``different`` (text_id, first, bands) that
+    has a near duplicate. ``texts`` has the texts themselves (doc_id, text_id, text).
 
     First each text is compared with the smallest text of each of its bands. Bands that
     still hold texts of several classes are then compared again, each with a pivot of its
-    own, until that finds no new link. In those that hold several classes even then, all
-    texts of different classes are compared."""
-    bands = signed.dropDuplicates(["text_id"]).select("text_id", F.explode("bands").alias("band"))
-    bands = written(bands, "text-bands")
+    own. In those that hold several classes even then, all texts of different classes are
+    compared."""
+    bands = different.select("text_id", "first", F.explode("bands").alias("band"))
     shared = bands.groupBy("band").agg(F.min("text_id").alias("pivot"), F.max("text_id").alias("last"))
     members = written(bands.join(shared.where("pivot != last").drop("last"), "band"), "shared-bands")
     pairs = members.where("text_id != pivot").select(F.col("text_id").alias("a"), F.col("pivot").alias("b"))
     tried = written(pairs.distinct(), "text-pairs")
 
-    one_each = signed.groupBy("text_id").agg(F.min("doc_id").alias("doc_id"))
-    wanted = one_each.join(members.select("text_id").distinct(), "text_id").select("doc_id", "text_id")
-    wanted = written(wanted, "texts-to-compare")
+    wanted = written(members.select(F.col("first").alias("doc_id"), "text_id").distinct(), "texts-to-compare")
     same_row = texts["doc_id"].eqNullSafe(wanted["doc_id"]) & (texts["text_id"] == wanted["text_id"])
     texts = texts.join(broadcast_if_small(wanted), same_row, "left_semi")
     texts = written(texts.select("text_id", "text"), "compared-texts")
     texts = texts.dropDuplicates(["text_id"]) if texts.count() > wanted.count() else texts
 
+    def in_classes(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+        classes = written(components(links).withColumnRenamed("node", "text_id"), "text-classes")
+        held = members.select("band", "text_id").join(classes, "text_id", "left")
+        return classes, held.withColumn("component", F.coalesce("component", "text_id"))
+
     links = linked(tried, texts)
-    while True:
-        classes = written(components(links), "text-classes")
-        held = members.select("band", "text_id").join(classes.withColumnRenamed("node", "text_id"), "text_id", "left")
-        held = held.withColumn("component", F.coalesce("component", "text_id"))
-        pivots = held.groupBy("band").agg(
-            F.min("component").alias("low"), F.max("component").alias("high"),
-            F.min_by(F.struct("text_id", "component"), F.xxhash64("text_id", "band")).alias("pivot"),
-        ).where("low != high").select("band", "pivot")
-        apart = held.join(pivots, "band").where("component != pivot.component")
-        ends = [F.greatest("text_id", "pivot.text_id").alias("a"), F.least("text_id", "pivot.text_id").alias("b")]
-        new = written(apart.select(*ends).distinct().join(tried, ["a", "b"], "left_anti"), "text-pairs")
-        more = linked(new, texts)
-        if more.isEmpty():
-            break
-        links, tried = links.unionByName(more), tried.unionByName(new)
-    more = compare_classes(written(held, "classes-by-band"), texts)
+    classes, held = in_classes(links)
+    pivots = held.groupBy("band").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"),
+        F.min_by(F.struct("text_id", "component"), F.xxhash64("text_id", "band")).alias("pivot"),
+    ).where("low != high").select("band", "pivot")
+    apart = held.join(pivots, "band").where("component != pivot.component")
+    ends = [F.greatest("text_id", "pivot.text_id").alias("a"), F.least("text_id", "pivot.text_id").alias("b")]
+    more = linked(written(apart.select(*ends).distinct().join(tried, ["a", "b"], "left_anti"), "text-pairs"), texts)
     if not more.isEmpty():
-        classes = components(links.unionByName(more))
-    return classes.withColumnRenamed("node", "text_id")
+        links = links.unionByName(more)
+        classes, held = in_classes(links)
+    more = compare_classes(written(held, "classes-by-band"), texts)
+    return classes if more.isEmpty() else in_classes(links.unionByName(more))[0]
 
 
 def classify(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -217,10 +214,11 @@ def classify(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``component`` and ``first``, its smallest doc_id."""
     texts = docs.select(F.col("doc_id").cast("long"), F.unhex(F.md5("text")).alias("text_id"), "text")
     signed = written(texts.mapInArrow(sign, "doc_id long, text_id binary, bands array<long>"), "signed-texts")
-    with_text = signed.where("text_id IS NOT NULL")
-    classes = classes_of_texts(with_text, texts)
-    smallest = with_text.groupBy("text_id").agg(F.min("doc_id").alias("first"))
-    smallest = smallest.join(classes, "text_id", "left").withColumn("component", F.coalesce("component", "text_id"))
+    different = signed.where("text_id IS NOT NULL").groupBy("text_id").agg(F.min("doc_id").alias("first"), F.first("bands").alias("bands"))
+    different = written(different, "different-texts")
+    classes = classes_of_texts(different, texts)
+    smallest = different.select("text_id", "first").join(classes, "text_id", "left")
+    smallest = smallest.withColumn("component", F.coalesce("component", "text_id"))
     return signed.select("doc_id", "text_id"), written(smallest, "text-classes")
 
 

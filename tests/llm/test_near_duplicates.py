@@ -8,6 +8,7 @@ import pyarrow as pa
 
 from possum.llm import near_duplicates
 from possum.llm.components import components
+from possum.llm.tables import written
 from possum.llm.words import shingle_counts
 from tests.llm.cases import shingles, similarity
 
@@ -35,6 +36,16 @@ def test_components_of_chains_stars_and_loops(spark):
     assert {r.node: r.component for r in got} == joined(edges)
 
 
+def test_components_of_long_chains_take_few_rounds(spark, monkeypatch):
+    """A round is several Spark jobs, however few edges are left."""
+    tables = []
+    monkeypatch.setitem(components.__globals__, "written", lambda df, purpose: tables.append(purpose) or written(df, purpose))
+    edges = [(i, i + 1) for i in range(2000)]
+    got = components(spark.createDataFrame(edges, "a long, b long")).collect()
+    assert {r.node: r.component for r in got} == {i: 0 for i in range(2001)}
+    assert tables.count("component-edges") <= 9
+
+
 def test_registers_agree_as_often_as_texts_are_alike():
     pick, error = np.random.default_rng(0), []
     for _ in range(200):
