@@ -67,7 +67,8 @@ def text_features(texts: pa.Array, shapes: np.ndarray) -> tuple[np.ndarray, np.n
                 run = mix(run[: len(run) - 1] ^ (single[length - 1 :] * ODD))
             key = mix(run[inside]) >> np.uint64(64 - HASH_BITS)
             found.append(text[: len(inside)][inside].astype(np.uint64) << np.uint64(HASH_BITS) | key)
-    keys = np.unique(np.concatenate(found))
+    keys = np.sort(np.concatenate(found))  # np.unique hashes them, which takes far longer
+    keys = keys[np.diff(keys, prepend=~keys[:1]) != 0]
     return (keys >> np.uint64(HASH_BITS)).astype(np.int64), (keys & np.uint64((1 << HASH_BITS) - 1)).astype(np.int64)
 
 

@@ -1,7 +1,10 @@
 from __future__ import annotations
 
 import random
+import time
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from possum.llm import quality_classifier
@@ -29,3 +32,17 @@ def test_one_class_gives_all_texts_one_score(spark):
     docs = spark.createDataFrame([(i, text(i, True), 1) for i in range(5)], "doc_id long, text string, label int")
     scores = {r.score for r in quality_classifier.score(docs, quality_classifier.learn(docs)).collect()}
     assert len(scores) == 1 and 0.5 < scores.pop() < 1
+
+
+def test_features_take_little_longer_than_sorting_them():
+    pick = np.random.default_rng(0)
+    texts = pa.array([" ".join(f"w{i}" for i in pick.integers(0, 100_000, 500)) for _ in range(1_000)])
+    shapes, keys = quality_classifier.shape_table(), pick.integers(0, 2**28, 3_500_000, np.uint64)
+
+    def seconds(work) -> float:
+        start = time.process_time()
+        work()
+        return time.process_time() - start
+
+    features = min(seconds(lambda: quality_classifier.text_features(texts, shapes)) for _ in range(3))
+    assert features < 10 * min(seconds(lambda: np.sort(keys)) for _ in range(3))
