@@ -18,6 +18,9 @@ KEPT_BYTES = 32 << 20
 MARK = "\x01"
 # A space beside other white space or at the end after white space, and invisible characters.
 UNCLEAR_SPACE = r"[\s\pZ\pC] (?:[\s\pZ\pC]|$)"
+# Words of these letters alone are most new words of a text.
+LETTERS = "".join(c for c in map(chr, range(ord("A"), 256)) if c.isalpha() and c not in "ªµº")
+PLAIN_WORD = f"^ ?[{LETTERS}]+$"
 
 
 class TextEncoder:
@@ -39,9 +42,28 @@ class TextEncoder:
         self.by_word = ids(f"a b. {MARK} c\n\n {MARK} d") == [
             i for part in apart for i in (ids(part) if isinstance(part, str) else part)
         ]
+        self.model, self.plain = self.tokenizer.model, self._plain_letters()
         self.width = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self._forget()
 
+    def _plain_letters(self) -> dict[int, str] | None:
+        """What the model reads for a space and each of LETTERS, if it reads any word of them
+        letter by letter as one part; else None."""
+
+        def read(text: str) -> str | None:
+            normal = self.tokenizer.normalizer
+            text = normal.normalize_str(text) if normal else text
+            parts = self.tokenizer.pre_tokenizer.pre_tokenize_str(text) if self.tokenizer.pre_tokenizer else []
+            return parts[0][0] if len(parts) == 1 else None
+
+        table = {letter: read(letter) for letter in LETTERS}
+        if None in table.values() or not (read(" a") or "").endswith(table["a"]):
+            return None
+        table[" "] = read(" a").removesuffix(table["a"])
+        words = [LETTERS, f" {LETTERS}", *(f" {a}{b}" for a in LETTERS for b in "aZé")]
+        same = all(read(word) == "".join(map(table.get, word)) for word in words)
+        return {ord(letter): value for letter, value in table.items()} if same else None
+
     def _forget(self) -> None:
         self.known, self.ids, self.sizes = pa.array([], pa.string()), np.zeros(0, self.width), np.zeros(0, np.int64)
 
@@ -54,8 +76,22 @@ class TextEncoder:
         sizes = np.array([len(ids) for ids in found], np.int64)
         return np.fromiter(chain.from_iterable(found), self.width, int(sizes.sum())), sizes
 
-    def _new_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The same for distinct words, many of which make one text, with MARK between them."""
+    def _new_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The same for distinct words. Plain ones go straight to the tokenizer's model, which
+        takes less than half the time."""
+        if not self.plain:
+            return self._marked_words(words.to_pylist())
+        plain = pc.match_substring_regex(words, PLAIN_WORD)
+        read = "\n".join(words.filter(plain).to_pylist()).translate(self.plain).split("\n")
+        found = [[token.id for token in self.model.tokenize(word)] for word in read if word]
+        sizes = np.array([len(ids) for ids in found], np.int64)
+        ids = np.fromiter(chain.from_iterable(found), self.width, int(sizes.sum()))
+        plain = plain.to_numpy(zero_copy_only=False)
+        others = self._marked_words(words.filter(pa.array(~plain)).to_pylist())
+        return in_order([(ids, sizes, np.flatnonzero(plain)), (*others, np.flatnonzero(~plain))])
+
+    def _marked_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for any words, many of which make one text, with MARK between them."""
         ends = range(0, len(words), WORDS_PER_TEXT)
         ids, _ = self._whole([f" {MARK}".join([*words[at : at + WORDS_PER_TEXT], ""]) for at in ends])
         ends = np.flatnonzero(ids == self.mark[-1])
@@ -70,7 +106,7 @@ class TextEncoder:
         at = pc.fill_null(place, 0).to_numpy().astype(np.int64)
         if place.null_count:
             new = words.filter(pc.is_null(place))
-            ids, sizes = self._new_words(new.to_pylist())
+            ids, sizes = self._new_words(new)
             at[pc.is_null(place).to_numpy(zero_copy_only=False)] = len(self.known) + np.arange(len(new))
             self.known = pa.concat_arrays([self.known, new])
             self.ids, self.sizes = np.concatenate([self.ids, ids]), np.concatenate([self.sizes, sizes])
@@ -94,8 +130,9 @@ class TextEncoder:
 
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words, counts = self._split(texts)
-        used, codes = np.unique(words.indices.to_numpy(), return_inverse=True)
-        distinct = words.dictionary.take(pa.array(used))
+        codes, used = words.indices.to_numpy(), np.zeros(len(words.dictionary), bool)
+        used[codes] = True
+        distinct, codes = words.dictionary.filter(pa.array(used)), (np.cumsum(used) - 1)[codes]
         if self.folds_case:  # small letters can't change the ids of plain words, so fewer differ
             folded = pc.if_else(pc.string_is_ascii(distinct), pc.ascii_lower(distinct), distinct).dictionary_encode()
             distinct, codes = folded.dictionary, folded.indices.to_numpy()[codes]

@@ -39,6 +39,18 @@ def test_ids_are_those_of_the_library(file):
             assert own.tolist() == library.encode(text or "", add_special_tokens=False).ids + [2]
 
 
+@pytest.mark.parametrize("file", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_plain_words_go_straight_to_the_model(file, monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], file)
+    encoder, library, pick, slow = TextEncoder(path), Tokenizer.from_file(path), random.Random(4), []
+    words = ["".join(pick.choices("abcdeinorstABÉßñüÿÆ", k=pick.randint(1, 14))) for _ in range(3_000)]
+    whole = encoder._whole
+    monkeypatch.setattr(encoder, "_whole", lambda texts: slow.extend(texts) or whole(texts))
+    ids, _ = encoder.encode(pa.array([" ".join([*words, "it.", "中1"])]))
+    assert ids.tolist() == library.encode(" ".join([*words, "it.", "中1"]), add_special_tokens=False).ids
+    assert 0 < sum(map(len, slow)) < 20
+
+
 def test_an_encoder_keeps_few_bytes():
     encoder = TextEncoder(WORD_FILE)
     ids, sizes = encoder.encode(pa.array([" ".join(f"w{i}" for i in range(1_000_000)), "a b"]))
